@@ -72,14 +72,15 @@ def object_name(key: ColumnOrName = "key") -> Column:
 
 def strip_line(line: ColumnOrName = "line") -> Column:
     """Remove a leading byte-order mark, then leading and trailing spaces and tabs."""
-    no_bom = F.regexp_replace(_col(line), "^\ufeff", "")
-    return F.regexp_replace(no_bom, "^[ \t]+|[ \t]+$", "")
+    c = _col(line)
+    no_bom = F.when(F.startswith(c, F.lit("\ufeff")), F.substring(c, 2, 1 << 30)).otherwise(c)
+    return F.trim(no_bom, F.lit(" \t"))
 
 
 def comma_count(text: ColumnOrName) -> Column:
     """Number of commas in the text (quote-blind)."""
     t = _col(text)
-    return (F.length(t) - F.length(F.regexp_replace(t, ",", ""))).cast("int")
+    return (F.length(t) - F.length(F.replace(t, F.lit(","), F.lit("")))).cast("int")
 
 
 def null_token(field: Column, tokens: Iterable[str] = schemas.MISSING_TOKENS) -> Column:
@@ -89,8 +90,8 @@ def null_token(field: Column, tokens: Iterable[str] = schemas.MISSING_TOKENS) ->
 
 def parse_date(text: Column) -> Column:
     """Date from 'yyyy-MM-dd', else 'd/M/yyyy', else NULL (impossible dates are NULL)."""
-    iso = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, F.lit("yyyy-MM-dd")))
-    dmy = F.when(text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"), F.try_to_date(text, F.lit("d/M/yyyy")))
+    iso = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
+    dmy = F.when(text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"), F.try_to_date(text, "d/M/yyyy"))
     return F.coalesce(iso, dmy)
 
 

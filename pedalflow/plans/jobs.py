@@ -10,8 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pedalflow.operators import insights, lake, network, quality, staging
+from pyspark.sql import functions as F
+
+from pedalflow.operators import insights, lake, network, quality, repair, staging
+from pedalflow.plans import ingest
 from pedalflow.plans.models import AS_OF_YEAR, Models
+from pedalflow.sources.listing import discover
+from pedalflow.sources.storage import dataset_root
+from pedalflow.sources.tables import read_table
 
 
 # --- lake, staging and star schema ---------------------------------------------------
@@ -41,11 +47,6 @@ def fact_cycleway(spark: SparkSession, data_dir: str) -> DataFrame:
     return Models(spark, data_dir).fact_cycleway
 
 
-def ingest_site_register_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Site register without empty rows, first row per site in file order."""
-    return Models(spark, data_dir).register
-
-
 def stage_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registered sites with functional-area and road-type code prefixes."""
     return Models(spark, data_dir).stage_locations
@@ -62,18 +63,21 @@ def dim_road_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Site dimension with decoded labels and coordinates."""
-    return Models(spark, data_dir).dim_locations
+    """Site dimension with decoded labels and coordinates, stored as a table."""
+    m = Models(spark, data_dir)
+    return ingest.store_model(spark, m.dim_locations, dataset_root(spark, data_dir), "dim_locations")
 
 
 def enriched_strategic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Strategic facts widened with site attributes."""
-    return Models(spark, data_dir).enriched_strategic
+    """Strategic facts widened with site attributes, stored as a table."""
+    m = Models(spark, data_dir)
+    return ingest.store_model(spark, m.enriched_strategic, dataset_root(spark, data_dir), "enriched_strategic")
 
 
 def enriched_cycleway(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cycleway facts widened with site attributes."""
-    return Models(spark, data_dir).enriched_cycleway
+    """Cycleway facts widened with site attributes, stored as a table."""
+    m = Models(spark, data_dir)
+    return ingest.store_model(spark, m.enriched_cycleway, dataset_root(spark, data_dir), "enriched_cycleway")
 
 
 # --- flows -----------------------------------------------------------------------------
@@ -106,8 +110,10 @@ def flow_change_most_recent(spark: SparkSession, data_dir: str, as_of_year: int
 # --- network ---------------------------------------------------------------------------
 
 def clean_group_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Network length per functional area and survey road type."""
-    return Models(spark, data_dir).clean_group_lengths
+    """Network length per functional area and survey road type, also stored as a CSV lookup."""
+    lengths = Models(spark, data_dir).clean_group_lengths
+    ingest.store_seed(lengths, dataset_root(spark, data_dir), "clean_group_lengths")
+    return lengths
 
 
 def cycle_km_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,3 +305,148 @@ def data_tests(spark: SparkSession, data_dir: str, as_of_year: int = AS_OF_YEAR)
 def staging_smoke_sample(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """A small arbitrary sample of strategic staging for development builds."""
     return staging.sample_rows(Models(spark, data_dir).stage_strategic, n)
+
+
+# --- discovery, repair and loading -----------------------------------------------------
+
+def discover_cycleway_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published cycleway count files with their lake object names; fails when none."""
+    return discover(read_table(spark, data_dir, "listing"), "cycleway")
+
+
+def discover_strategic_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strategic spring files to load with their lake object names; fails when none."""
+    return discover(read_table(spark, data_dir, "listing"), "strategic")
+
+
+def repair_count_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole 11-field records rebuilt from the raw lines of every count file."""
+    records, _ = repair.repair_lines(read_table(spark, data_dir, "count_lines"))
+    return records.select(*repair.RECORD_COLUMNS)
+
+
+def quarantine_count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line, buffer or record that loading refuses, with the reason."""
+    records, rejects = repair.repair_lines(read_table(spark, data_dir, "count_lines"))
+    data, bad_header = repair.split_header(records)
+    bad_count = (repair.parse_records(data).filter(F.col("status") == "bad_count")
+                 .select("source_file", "line_no", F.col("record").alias("text"), F.lit("bad_count").alias("reason")))
+    return rejects.unionByName(bad_header).unionByName(bad_count).select(*repair.REJECT_COLUMNS)
+
+
+def validate_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each count file's first line checked against the expected header."""
+    return repair.file_headers(read_table(spark, data_dir, "count_lines"))
+
+
+def _load(spark: SparkSession, data_dir: str, programme: str) -> ingest.LoadResult:
+    return ingest.load_counts(spark, read_table(spark, data_dir, "count_lines"),
+                              read_table(spark, data_dir, "listing"), programme, dataset_root(spark, data_dir))
+
+
+def ingest_cycleway_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load cycleway count files from raw lines into the typed lake; returns the landed rows."""
+    return _load(spark, data_dir, "cycleway").rows
+
+
+def ingest_strategic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load strategic spring count files from raw lines into the typed lake; returns the landed rows."""
+    return _load(spark, data_dir, "strategic").rows
+
+
+def count_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per loaded count file: kept, empty, duplicate rows, invalid dates, missing path and count."""
+    lines = read_table(spark, data_dir, "count_lines")
+    listing = read_table(spark, data_dir, "listing")
+    parts = []
+    for programme in ("cycleway", "strategic"):
+        files = discover(listing, programme)
+        staged = ingest.stage_count_lines(lines, files)
+        present = lines.select("source_file").distinct().join(
+            files.select(F.col("key").alias("source_file")), "source_file", "left_semi")
+        parts.append(repair.quality_profile(
+            staged.filter(F.col("status").isin("kept", "empty", "bad_count")), present))
+    return parts[0].unionByName(parts[1])
+
+
+def ingest_site_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the site register (first row per site), store it as Parquet and register it."""
+    return ingest.load_register(spark, read_table(spark, data_dir, "sites"), dataset_root(spark, data_dir))
+
+
+def store_current_lake_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current lake written partitioned by source file, read back from storage."""
+    return ingest.store_current_lake(spark, Models(spark, data_dir).lake, dataset_root(spark, data_dir))
+
+
+def merge_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert newly published files of both programmes into the count lake."""
+    root = dataset_root(spark, data_dir)
+    incoming = None
+    for programme in ("cycleway", "strategic"):
+        rows = ingest.loaded_as_lake_rows(_load(spark, data_dir, programme), programme)
+        incoming = rows if incoming is None else incoming.unionByName(rows)
+    return ingest.merge_into_lake(spark, Models(spark, data_dir).lake, incoming, root)
+
+
+def network_length_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Road network length per monitoring zone and road class from segment geometry."""
+    from pedalflow.operators.geometry import network_length_by_zone as measure
+    return measure(read_table(spark, data_dir, "road_segments"), read_table(spark, data_dir, "zones"))
+
+
+def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build every model: stored tables, the CSV seed and views; rows per model."""
+    from pedalflow.plans.build import build_models as build
+    return build(spark, data_dir)
+
+
+def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily refresh: discover, load, merge, rebuild models and run data tests."""
+    from pedalflow.plans.build import refresh_all as refresh
+    return refresh(spark, data_dir)
+
+
+# --- continuous jobs -------------------------------------------------------------------
+
+def _stream_source(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+    """A table's Parquet files in `data_dir` read as a stream (new files are new input)."""
+    from pedalflow.sources.tables import TABLE_SCHEMAS
+    reader = (spark.readStream.schema(TABLE_SCHEMAS[name]).format("parquet")
+              .option("pathGlobFilter", f"{name}*.parquet"))
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.load(data_dir)
+
+
+def stream_count_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Continuous load of count lines into typed rows; runs until the input is drained
+    (resuming from its checkpoint) and returns the typed rows written so far."""
+    from pedalflow.sources.listing import strategic_keys, cycleway_keys
+    from pedalflow.streaming.count_files import start_count_files_stream
+    root = dataset_root(spark, data_dir) + "/stream_count_files"
+    listing = read_table(spark, data_dir, "listing")
+    files = (cycleway_keys(listing).select("key", F.lit("cycleway").alias("programme"))
+             .unionByName(strategic_keys(listing).select("key", F.lit("strategic").alias("programme"))))
+    lines = _stream_source(spark, data_dir, "count_lines")
+    for q in start_count_files_stream(spark, lines, files, f"{root}/rows", f"{root}/_checkpoint",
+                                      trigger={"availableNow": True}):
+        q.awaitTermination()
+    return (spark.read.schema("programme string, source_file string, line_no bigint, wave string, "
+                              "site_id string, date date, weather string, time_s int, day string, "
+                              "round string, direction string, path string, mode string, count bigint, "
+                              "reason string")
+            .parquet(f"{root}/rows").filter(F.col("reason").isNull()).drop("reason"))
+
+
+def stream_weekday_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Continuously maintained weekday flows of both programmes; runs until the input is
+    drained (resuming from its checkpoint) and returns the current flows."""
+    from pedalflow.streaming.weekday_flow import current_flows, start_weekday_flow_stream
+    root = dataset_root(spark, data_dir) + "/stream_weekday_flow"
+    streams = [_stream_source(spark, data_dir, f"{p}_counts").withColumn("programme", F.lit(p))
+               for p in ("strategic", "cycleway")]
+    q = start_weekday_flow_stream(streams[0].unionByName(streams[1]), root, f"{root}/_checkpoint",
+                                  trigger={"availableNow": True})
+    q.awaitTermination()
+    return current_flows(spark, root, Models(spark, data_dir).dim_locations)

@@ -37,8 +37,9 @@ def write_csv_lookup(df: DataFrame, path: str) -> None:
     df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
 
 
-def register_path(spark: SparkSession, name: str, path: str) -> DataFrame:
+def register_path(spark: SparkSession, name: str, path: str, schema: str | None = None) -> DataFrame:
     """Expose a landed folder under a name, as an external table would."""
-    df = spark.read.parquet(path)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    df = reader.parquet(path)
     df.createOrReplaceTempView(name)
     return spark.table(name)
