@@ -450,3 +450,19 @@ def stream_weekday_flow(spark: SparkSession, data_dir: str) -> DataFrame:
                                   trigger={"availableNow": True})
     q.awaitTermination()
     return current_flows(spark, root, Models(spark, data_dir).dim_locations)
+
+
+# --- learned views ---------------------------------------------------------------------
+
+def site_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sites grouped into daily-profile types by clustering their weekday hourly shares."""
+    from pedalflow.operators.profiles import site_profile_clusters as cluster
+    m = Models(spark, data_dir)
+    return cluster(insights.programme_facts(m.fact_strategic, m.fact_cycleway))
+
+
+def flow_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Site weekday flow learned from area, road type, season and year; estimates for
+    held-out sites next to the observed flows."""
+    from pedalflow.operators.profiles import flow_forecast
+    return flow_forecast(Models(spark, data_dir).tagged_flows)
