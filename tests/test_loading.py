@@ -112,8 +112,11 @@ def test_merge_is_idempotent(spark, scratch):
     old = incoming.withColumn("published_at", F.lit(dt.datetime(2020, 1, 1))).withColumn("count", F.lit(1).cast("long"))
     kept = old.withColumn("source_file", F.lit("p/older-file.csv"))
     current = old.unionByName(kept)
-    first = sorted(tuple(r) for r in ingest.merge_into_lake(spark, current, incoming, root).collect())
-    second = sorted(tuple(r) for r in ingest.merge_into_lake(spark, current, incoming, root).collect())
+    def rows_of(df):
+        return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple((v is None, str(v)) for v in r))
+
+    first = rows_of(ingest.merge_into_lake(spark, current, incoming, root))
+    second = rows_of(ingest.merge_into_lake(spark, current, incoming, root))
     assert first == second
     files = {r[1] for r in first}
     assert "p/older-file.csv" in files
