@@ -6,11 +6,13 @@ when nested zones all contain it, the alphabetically least zone name wins.
 Segments are not clipped, and segments in no zone are dropped.
 
 Plan: zone boundaries are few and fixed, while segments grow with the network.
-Each zone is spread over the cells of a square grid covering its bounding box
-(a small table), each segment midpoint falls in one cell, and an equi-join on
-the cell pairs every segment only with the zones that can contain it. The
-point-in-ring test then runs as a JVM higher-order function over the ring's
-edges.
+A square grid covers the zones. Each ring edge is listed under the horizontal
+grid bands it spans, so a point only meets the few edges of its own band. Every
+grid cell of a zone's box is classed once: inside, outside, or on the boundary
+(an edge passes near it). Segment midpoints are equi-joined to the cells of
+their grid square (a small table that Spark broadcasts); midpoints in inside
+cells need no test, and those in boundary cells run the even-odd count over
+their band's edges as a JVM higher-order function.
 """
 
 from __future__ import annotations
@@ -21,23 +23,46 @@ from pyspark.sql import functions as F
 # Number of grid cells along the longest side of all zone boxes.
 GRID_CELLS = 64
 
-_INSIDE = """size(filter(sequence(1, size(ring) - 1), i ->
-    ((ring[i - 1].y > my) <> (ring[i].y > my)) AND
-    (mx < ring[i - 1].x + (ring[i].x - ring[i - 1].x) * try_divide(my - ring[i - 1].y, ring[i].y - ring[i - 1].y))
-  )) % 2 = 1"""
+def _odd_crossings(px: str, py: str) -> str:
+    """SQL: true when a ray from (px, py) to +x crosses the band's edges an odd number of times."""
+    return (f"size(filter(edges, e -> ((e.y0 > {py}) <> (e.y1 > {py})) AND "
+            f"({px} < e.x0 + (e.x1 - e.x0) * try_divide({py} - e.y0, e.y1 - e.y0)))) % 2 = 1")
+
+
+def ring_edges(zones: DataFrame) -> DataFrame:
+    """(zone, x0, y0, x1, y1) for every edge of every closed ring."""
+    edge = ("transform(sequence(1, size(ring) - 1), i -> named_struct("
+            "'x0', ring[i - 1].x, 'y0', ring[i - 1].y, 'x1', ring[i].x, 'y1', ring[i].y))")
+    return zones.select("zone", F.explode(F.expr(edge)).alias("e")).select("zone", "e.*")
 
 
 def zone_cells(zones: DataFrame, cell_m: float) -> DataFrame:
-    """(zone, ring, cx, cy) for every grid cell that meets a zone's bounding box."""
-    boxed = zones.select(
-        "zone", "ring",
-        F.floor(F.array_min(F.transform("ring", lambda p: p["x"])) / cell_m).alias("x0"),
-        F.floor(F.array_max(F.transform("ring", lambda p: p["x"])) / cell_m).alias("x1"),
-        F.floor(F.array_min(F.transform("ring", lambda p: p["y"])) / cell_m).alias("y0"),
-        F.floor(F.array_max(F.transform("ring", lambda p: p["y"])) / cell_m).alias("y1"))
-    return (boxed.withColumn("cx", F.explode(F.sequence("x0", "x1")))
-            .withColumn("cy", F.explode(F.sequence("y0", "y1")))
-            .select("zone", "ring", "cx", "cy"))
+    """(zone, cx, cy, state, edges): the grid cells of each zone's box that are not outside
+    the zone, with state 'inside' or 'boundary' and the edges of the cell's band."""
+    edges = ring_edges(zones)
+    lo = F.floor(F.least("y0", "y1") / cell_m)
+    hi = F.floor(F.greatest("y0", "y1") / cell_m)
+    bands = (edges.withColumn("cy", F.explode(F.sequence(lo, hi)))
+             .groupBy("zone", "cy").agg(F.collect_list(F.struct("x0", "y0", "x1", "y1")).alias("edges")))
+    xs = F.transform("ring", lambda p: p["x"])
+    ys = F.transform("ring", lambda p: p["y"])
+    boxes = zones.select(
+        "zone",
+        F.explode(F.sequence(F.floor(F.array_min(xs) / cell_m), F.floor(F.array_max(xs) / cell_m))).alias("cx"),
+        F.floor(F.array_min(ys) / cell_m).alias("y0"), F.floor(F.array_max(ys) / cell_m).alias("y1"))
+    cells = (boxes.withColumn("cy", F.explode(F.sequence("y0", "y1"))).select("zone", "cx", "cy")
+             .join(bands, ["zone", "cy"], "left")
+             .withColumn("edges", F.coalesce("edges", F.array().cast(
+                 "array<struct<x0: double, y0: double, x1: double, y1: double>>"))))
+    left = F.col("cx") * cell_m
+    near = F.exists("edges", lambda e: (F.greatest(e["x0"], e["x1"]) >= left)
+                    & (F.least(e["x0"], e["x1"]) <= left + cell_m))
+    centre = cells.withColumn("px", (F.col("cx") + 0.5) * cell_m).withColumn("py", (F.col("cy") + 0.5) * cell_m)
+    state = (F.when(near, F.lit("boundary"))
+             .when(F.expr(_odd_crossings("px", "py")), F.lit("inside"))
+             .otherwise(F.lit("outside")))
+    return (centre.withColumn("state", state).filter(F.col("state") != "outside")
+            .select("zone", "cx", "cy", "state", "edges"))
 
 
 def grid_size(zones: DataFrame, cells: int = GRID_CELLS) -> float:
@@ -64,6 +89,6 @@ def network_length_by_zone(segments: DataFrame, zones: DataFrame, cell_m: float
         ((F.col("y1") + F.col("y2")) / 2.0).alias("my"))
     located = mids.withColumn("cx", F.floor(F.col("mx") / cell)).withColumn("cy", F.floor(F.col("my") / cell))
     candidates = located.join(cells, ["cx", "cy"])
-    inside = candidates.filter(F.expr(_INSIDE))
+    inside = candidates.filter((F.col("state") == "inside") | F.expr(_odd_crossings("mx", "my")))
     per_segment = inside.groupBy("segment_id", "road_class", "length").agg(F.min("zone").alias("zone_min"))
     return per_segment.groupBy("zone_min", "road_class").agg(F.sum("length").alias("length"))
