@@ -140,7 +140,7 @@ def typed_stream(repaired: DataFrame, files: DataFrame) -> DataFrame:
     Output columns: programme, source_file, line_no, the 11 count columns, and
     `reason` (NULL for a typed row, else why the line or record was refused).
     """
-    tagged = repaired.join(F.broadcast(files.select(F.col("key").alias("source_file"), "programme")), "source_file")
+    tagged = repaired.join(files.select(F.col("key").alias("source_file"), "programme"), "source_file")
     data = tagged.filter(F.col("kind") == "record").withColumnRenamed("text", "record")
     parsed = repair.parse_records(data, extra=["programme"])
     typed = parsed.filter(F.col("status") != "empty").select(
