@@ -1,7 +1,7 @@
 """Where jobs keep what they write: the lake, stored models and checkpoints.
 
 Everything goes under one shared root. It is read from the session:
-``pedalflow.lake.dir`` when set, else the cluster's ``spark.checkpoint.dir``,
+``spark.pedalflow.lake.dir`` when set, else the cluster's ``spark.checkpoint.dir``,
 else the session's warehouse folder. A job never picks a machine-local folder.
 """
 
@@ -11,7 +11,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-LAKE_CONF = "pedalflow.lake.dir"
+LAKE_CONF = "spark.pedalflow.lake.dir"
 
 
 def _conf(spark: SparkSession, key: str) -> str | None:
@@ -30,7 +30,7 @@ def shared_root(spark: SparkSession) -> str:
     if root is None:
         root = _conf(spark, "spark.sql.warehouse.dir")
     if root is None:
-        raise RuntimeError("no shared folder configured: set spark.checkpoint.dir or pedalflow.lake.dir")
+        raise RuntimeError("no shared folder configured: set spark.checkpoint.dir or spark.pedalflow.lake.dir")
     return root.rstrip("/")
 
 

@@ -31,7 +31,7 @@ def scratch():
 @pytest.fixture(scope="session")
 def spark(scratch):
     session = local_session(cores=4, memory="6g", extra={
-        "pedalflow.lake.dir": f"{scratch}/lake",
+        "spark.pedalflow.lake.dir": f"{scratch}/lake",
         "spark.checkpoint.dir": f"{scratch}/checkpoints",
         "spark.sql.warehouse.dir": f"{scratch}/warehouse",
     })
