@@ -10,7 +10,7 @@ from pedalflow.operators import repair
 
 
 def sequential_repair(lines, fields=11):
-    """Reference: walk each file's lines in order with one buffer."""
+    """Plain implementation of the rules: walk each file's lines in order with one buffer."""
     records, rejects = [], []
     df = pd.DataFrame(lines, columns=["source_file", "line_no", "line"]).sort_values(["source_file", "line_no"])
     for source, group in df.groupby("source_file", sort=False):
