@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pedalflow.functions import pct_change, round2, safe_ratio, wave_season
+from pedalflow.functions import pct_change, round2, safe_ratio, wave_season, wave_year
 from pedalflow.operators.flows import weekday_window
 
 
@@ -228,3 +228,32 @@ def programme_facts(strategic: DataFrame, cycleway: DataFrame) -> DataFrame:
     """Both programmes' fact rows with a programme column."""
     return (strategic.withColumn("programme", F.lit("strategic"))
             .unionByName(cycleway.withColumn("programme", F.lit("cycleway"))))
+
+
+# Hours of the day counted as the morning and the evening peak.
+AM_PEAK_HOURS = (7, 8, 9)
+PM_PEAK_HOURS = (16, 17, 18)
+
+
+def peak_share_by_area(facts: DataFrame, locations: DataFrame) -> DataFrame:
+    """Share of weekday volume in the morning and evening peak hours per programme,
+    functional area and survey year, to follow how commuting-shaped each area's cycling is.
+
+    Volumes are summed per programme, site and wave before the area is joined.
+    """
+    hour = F.floor(F.col("time_s") / 3600)
+    rows = facts.filter((F.col("day") == "Weekday") & F.col("time_s").isNotNull())
+    per_site = rows.groupBy("programme", "site_id", "wave").agg(
+        F.sum("count").alias("volume"),
+        F.sum(F.when(hour.isin(*AM_PEAK_HOURS), F.col("count"))).alias("am"),
+        F.sum(F.when(hour.isin(*PM_PEAK_HOURS), F.col("count"))).alias("pm"),
+        F.count(F.lit(1)).alias("n"))
+    wide = per_site.join(locations.select("site_id", "functional_area"), "site_id", "left")
+    per_area = wide.groupBy("programme", "functional_area", wave_year("wave").alias("year")).agg(
+        F.sum("volume").alias("volume"), F.coalesce(F.sum("am"), F.lit(0)).alias("am"),
+        F.coalesce(F.sum("pm"), F.lit(0)).alias("pm"), F.sum("n").alias("rows"))
+    return per_area.select(
+        "programme", "functional_area", "year", "volume",
+        safe_ratio(F.col("am").cast("double"), F.col("volume")).alias("am_peak_share"),
+        safe_ratio(F.col("pm").cast("double"), F.col("volume")).alias("pm_peak_share"),
+        "rows")

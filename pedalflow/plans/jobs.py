@@ -202,6 +202,12 @@ def weather_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.weather_effect(insights.programme_facts(m.fact_strategic, m.fact_cycleway), m.dim_locations)
 
 
+def peak_share_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of weekday volume in the morning and evening peaks per programme, area and year."""
+    m = Models(spark, data_dir)
+    return insights.peak_share_by_area(insights.programme_facts(m.fact_strategic, m.fact_cycleway), m.dim_locations)
+
+
 def approx_distinct_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-estimated distinct sites per programme and wave."""
     return insights.approx_distinct_sites(Models(spark, data_dir).lake)
