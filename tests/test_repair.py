@@ -103,3 +103,23 @@ def test_blocks_of_a_long_file(spark, monkeypatch):
     lines = [("z.csv", i, t) for i, t in enumerate(
         ["h,h,h", "a,", "b,c", "d", "e,f,g", "x,y", ",z", "p,q,r", "s", "t,u,v", "w,", "", "k,l"], start=1)]
     assert spark_repair(spark, lines, 3) == sequential_repair(lines, 3)
+
+
+def _random_files():
+    from hypothesis import strategies as st
+    piece = st.sampled_from(["a", "b,", ",c", "d,e", ",,", "", "  ", "\t", "f,g,h", "i,j,k,l", '"x,y"', "\ufeffz"])
+    line = st.lists(piece, min_size=1, max_size=3).map("".join)
+    return st.lists(st.lists(line, min_size=1, max_size=12), min_size=1, max_size=3)
+
+
+def test_random_line_sequences(spark):
+    """Randomly built files (made up for the test) repair the same in Spark and line by line."""
+    from hypothesis import HealthCheck, given, settings
+
+    @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(_random_files())
+    def check(files):
+        lines = [(f"f{i}.csv", n, text) for i, body in enumerate(files) for n, text in enumerate(body, start=1)]
+        assert spark_repair(spark, lines, 3) == sequential_repair(lines, 3)
+
+    check()
