@@ -257,3 +257,16 @@ def peak_share_by_area(facts: DataFrame, locations: DataFrame) -> DataFrame:
         safe_ratio(F.col("am").cast("double"), F.col("volume")).alias("am_peak_share"),
         safe_ratio(F.col("pm").cast("double"), F.col("volume")).alias("pm_peak_share"),
         "rows")
+
+
+def site_flow_index(dominant: DataFrame) -> DataFrame:
+    """Each site's yearly flow as an index against its own first surveyed year (= 100),
+    so that growth compares across sites whose surveys began in different years."""
+    per_year = (dominant.filter(F.col("year").isNotNull())
+                .groupBy("site_id", "year").agg(F.avg("avg_weekday_daily_flow").alias("flow")))
+    site = Window.partitionBy("site_id")
+    first_year = F.min("year").over(site)
+    base = F.min_by("flow", "year").over(site)
+    return per_year.select(
+        "site_id", "year", "flow", first_year.alias("first_year"),
+        (safe_ratio(F.col("flow"), base) * 100.0).alias("index_first_year"))

@@ -173,6 +173,11 @@ def flow_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.flow_trend(Models(spark, data_dir).dominant_season_flows)
 
 
+def site_flow_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and year: flow indexed against the site's first surveyed year."""
+    return insights.site_flow_index(Models(spark, data_dir).dominant_season_flows)
+
+
 def peak_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Busiest weekday hour per programme, site and wave with its share of the day."""
     m = Models(spark, data_dir)
