@@ -18,8 +18,10 @@ def read_lines(spark: SparkSession, path: str, root: str | None = None) -> DataF
         F.col("_metadata.file_path").alias("file_path"), F.col("value"))
     name = F.url_decode(F.regexp_replace("file_path", r"\+", "%2B"))
     if root is not None:
-        prefix = root.rstrip("/") + "/"
-        name = F.when(F.startswith(name, F.lit(prefix)), F.substring(name, len(prefix) + 1, 1 << 30)).otherwise(name)
+        # The scanned path carries a scheme ("file:", "hdfs://host"), the root may not.
+        prefix = root.split(":", 1)[-1].lstrip("/").rstrip("/") + "/"
+        at = F.instr(name, prefix)
+        name = F.when(at > 0, name.substr(at + F.lit(len(prefix)), F.lit(1 << 30))).otherwise(name)
     body = F.regexp_replace("value", r"(\r?\n)$", "")
     return raw.select(name.alias("source_file"),
                       F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "line")).select(

@@ -30,7 +30,7 @@ def test_read_lines_numbers_physical_lines(spark, scratch):
     folder = f"{scratch}/lines"
     write(f"{folder}/a file (1).csv", "h1,h2\r\n\r\nx,y\r\n  \nlast")
     write(f"{folder}/b.csv", "one\ntwo\n")
-    got = sorted((os.path.basename(r[0]), r[1], r[2]) for r in read_lines(spark, folder).collect())
+    got = sorted(tuple(r) for r in read_lines(spark, folder, root=folder).collect())
     assert got == [("a file (1).csv", 1, "h1,h2"), ("a file (1).csv", 2, ""), ("a file (1).csv", 3, "x,y"),
                    ("a file (1).csv", 4, "  "), ("a file (1).csv", 5, "last"),
                    ("b.csv", 1, "one"), ("b.csv", 2, "two")]
