@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalflow.llm import credentials, grammar, language, mixing, neighbours, personal, pieces, simhash, vectors
+from pedalflow.llm import credentials, grammar, language, mixing, neighbours, personal, pieces, repeats, simhash, vectors
 from pedalflow.sources.tables import read_table
 
 
@@ -14,6 +14,11 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.encode_documents(read_table(spark, data_dir, "documents"), pieces.load_model())
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages that an earlier one holds."""
+    return repeats.repeats_report(read_table(spark, data_dir, "documents"))
+
+
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of vectors at a cosine of 0.9 or more."""
     return vectors.near_vectors(read_table(spark, data_dir, "embeddings"))
