@@ -1,9 +1,9 @@
 """Removal of passages that an earlier document holds already, found with sorted suffixes.
 
-Every 50-byte string of a text is filed under the smallest hash among its 20-byte parts, so equal
-strings meet wherever they occur. Keys that only one document has are dropped first. The passages
-left under a group of keys are then sorted by all their suffixes at once: column by column from the
-right, each round puts one more byte of every passage in front of its last suffix and finds the new
+Every 50-byte string of a text is filed under the smallest hash among its 32-byte parts, so equal
+strings meet wherever they occur. Keys that only one document has are dropped first. Passages that are
+equal as a whole are merged, and the different ones under the same keys are sorted by all their
+suffixes at once: column by column from the right, each round puts one more byte of every passage in front of its last suffix and finds the new
 suffix's place through the Burrows-Wheeler transform built so far. Neighbours in the finished order
 that agree in 50 bytes are the same string, and the smallest doc_id among them has it first.
 """
@@ -20,21 +20,19 @@ from pyspark.sql import functions as F
 from pedalflow.llm.ragged import offsets_of, take_rows
 
 LENGTH = 50
-PART = 20
+PART = 32
 #: Strings in one passage at most, and bytes of text that a task handles at a time.
-PASSAGE, SHARD_BYTES = 64, 12 << 20
+PASSAGE, SHARD_BYTES = 64, 8 << 20
 NO_ID = np.iinfo(np.int64).max
 FACTOR = 0x9E3779B97F4A7C15
 
 
 def _part_hashes(text: np.ndarray) -> np.ndarray:
-    """Hash of the 20 bytes from each position on, from hashes of 1, 2, 4, 8 and 16 bytes."""
-    power = [pow(FACTOR, 1 << i, 1 << 64) for i in range(5)]
-    size, runs = 1, [text.astype(np.uint64) + np.uint64(1)]
-    for i in range(4):
-        runs.append(runs[-1][:-size] * np.uint64(power[i]) + runs[-1][size:])
+    """Hash of the 32 bytes from each position on, from hashes of 1, 2, 4, 8 and 16 bytes."""
+    size, found = 1, text.astype(np.uint64) + np.uint64(1)
+    while size < PART:
+        found = found[:-size] * np.uint64(pow(FACTOR, size, 1 << 64)) + found[size:]
         size *= 2
-    found = runs[4][:-4] * np.uint64(power[2]) + runs[2][16:]
     found ^= found >> np.uint64(29)
     found *= np.uint64(0xBF58476D1CE4E5B9)
     return found ^ found >> np.uint64(32)
@@ -53,7 +51,7 @@ def passages(text: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarr
         if len(part) < LENGTH:
             continue
         least = _part_hashes(part)
-        for step in (1, 2, 4, 8, 15):  # the smallest of 2, 4, 8, 16 and 31 hashes
+        for step in (1, 2, 4, 8, 3):  # the smallest of 2, 4, 8, 16 and 19 hashes
             least = np.minimum(least[:-step], least[step:])
         inside = np.zeros(len(part) + 1, np.int8)
         long = np.flatnonzero(np.diff(starts[low:high + 1]) >= LENGTH) + low
@@ -74,40 +72,52 @@ def passages(text: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return tuple(np.concatenate([*parts, none.astype(kind)]) for parts, kind in ((first, np.int64), (count, np.int64), (keys, np.uint64)))
 
 
+def distinct(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different passages of a text: where each occurs first, and each passage's number among them."""
+    width = PASSAGE + LENGTH - 1
+    rows = np.zeros((len(starts), width + 1), np.uint8)
+    rows[:, width] = sizes
+    for column in range(width):
+        some = np.flatnonzero(sizes > column)
+        rows[some, column] = text[starts[some] + column]
+    _, first, number = np.unique(rows.view(f"V{width + 1}").ravel(), return_index=True, return_inverse=True)
+    return first, number
+
+
 def sorted_suffixes(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All suffixes of the passages in order, as passage numbers and suffix lengths.
 
     Bytes must be below 255. Each round inserts one byte per passage; passages that are used up rest.
     """
     sizes, n = np.diff(offsets), len(offsets) - 1
-    owner, length = np.arange(n, dtype=np.int32), np.zeros(n, np.uint8)
-    before = np.where(sizes > 0, text[np.maximum(offsets[1:] - 1, 0)].astype(np.int16) + 1, 0).astype(np.uint8)  # 0: no byte is left
-    newest = np.ones(n, bool)
+    # Of each suffix in order: its passage and length as one number, and the byte before it (0: no byte is left).
+    suffix = np.arange(n, dtype=np.int64) << 8
+    before = np.where(sizes > 0, text[np.maximum(offsets[1:] - 1, 0)].astype(np.int16) + 1, 0).astype(np.uint8)
+    newest = np.arange(n)
     for done in range(1, int(sizes.max(initial=0)) + 1):
-        order = np.argsort(before, kind="stable")
-        order = order[np.searchsorted(before[order], 1):]
-        rank = np.flatnonzero(newest[order])  # suffixes that grow by a byte, in their new order
-        grown = owner[order[rank]]
-        place = n + rank
+        order = np.argsort(before, kind="stable")[len(before) - np.count_nonzero(before):]
+        grows = np.zeros(len(before), bool)
+        grows[newest] = True
+        rank = np.flatnonzero(grows[order])  # the suffixes that grow by a byte, in their new order
+        grown = suffix[order[rank]] + 1
+        newest = n + rank
+        left = sizes[grown >> 8] - done
+        front = np.where(left > 0, text[offsets[grown >> 8] + np.maximum(left - 1, 0)].astype(np.int16) + 1, 0).astype(np.uint8)
         old = np.ones(n + len(order), bool)
-        old[place] = False
-        left = sizes[grown] - done
-        front = np.where(left > 0, text[offsets[grown] + np.maximum(left - 1, 0)].astype(np.int16) + 1, 0).astype(np.uint8)
-        merged = []
-        for values, new in ((owner, grown), (length, done), (before, front), (newest, True)):
-            column = np.empty(len(old), values.dtype)
-            column[old] = values if values is not newest else False
-            column[place] = new
-            merged.append(column)
-        owner, length, before, newest = merged
-    return owner, length
+        old[newest] = False
+        merged = np.empty(len(old), np.int64), np.empty(len(old), np.uint8)
+        for column, values, new in zip(merged, (suffix, before), (grown, front)):
+            column[old] = values
+            column[newest] = new
+        suffix, before = merged
+    return suffix >> 8, suffix & 255
 
 
 def first_holders(text: np.ndarray, offsets: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """For each 50-byte string of the passages, in their order, the smallest id among passages that hold it."""
     owner, length = sorted_suffixes(text, offsets)
     whole = length >= LENGTH
-    owner, length = owner[whole], length[whole].astype(np.int64)
+    owner, length = owner[whole], length[whole]
     start = offsets[owner + 1] - length
     new = np.ones(len(start), bool)
     for part in range(1, len(start), 1 << 18):  # neighbours that agree in 50 bytes are one string
@@ -124,14 +134,16 @@ def first_holders(text: np.ndarray, offsets: np.ndarray, docs: np.ndarray) -> np
 class _Shard:
     """The documents of a shard by ascending id, end to end, and their passages."""
 
-    def __init__(self, rows: pa.Table):
+    def __init__(self, rows: pa.Table, buckets: int):
         rows = rows.sort_by([("doc", "ascending"), ("row", "ascending")]).combine_chunks()
         self.ids, self.docs = rows["doc_id"], rows["doc"].to_numpy()
         texts = rows["text"].chunk(0) if len(rows) else pa.array([], pa.binary())
         self.starts = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
         self.text = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[self.starts[0]:self.starts[-1]]
         self.starts -= self.starts[0]
-        self.first, self.count, self.keys = passages(self.text, self.starts)
+        self.first, self.count, keys = passages(self.text, self.starts)
+        # The bucket and half of the hash: as buckets are equally large, few keys of one bucket share that half.
+        self.keys = keys % np.uint64(buckets) << np.uint64(32) | keys >> np.uint64(32)
         self.doc = self.docs[np.searchsorted(self.starts, self.first, side="right") - 1]
 
     def shared(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -139,26 +151,36 @@ class _Shard:
         keys = np.sort(keys)
         at = np.flatnonzero(keys[np.minimum(np.searchsorted(keys, self.keys), len(keys) - 1)] == self.keys) if len(keys) else np.empty(0, np.int64)
         sizes = self.count[at] + LENGTH - 1
-        row = np.zeros((len(at), PASSAGE + LENGTH), np.uint8)
-        row[:, 0] = sizes
-        for column in range(PASSAGE + LENGTH - 1):
-            some = np.flatnonzero(sizes > column)
-            row[some, column + 1] = self.text[self.first[at[some]] + column]
-        _, kept, number = np.unique(row.view(f"V{row.shape[1]}").ravel(), return_index=True, return_inverse=True)
+        kept, number = distinct(self.text, self.first[at], sizes)
         offsets = offsets_of(sizes[kept])
-        letters = row[kept, 1:][np.arange(PASSAGE + LENGTH - 1) < sizes[kept, None]]
+        letters = self.text[np.repeat(self.first[at[kept]] - offsets[:-1], sizes[kept]) + np.arange(offsets[-1])]
         return at, number, letters, offsets
 
 
 def _packed(values: np.ndarray, kind=None) -> bytes:
-    return np.ascontiguousarray(values, kind).tobytes()
+    """Values as compressed bytes behind their size. Sorted passages share their beginnings and shrink well."""
+    data = np.ascontiguousarray(values, kind).tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def _unpacked(column: pa.ChunkedArray, kind) -> list[np.ndarray]:
+    return [np.frombuffer(pa.decompress(x[8:], int.from_bytes(x[:8], "little"), codec="zstd", asbytes=True), kind) for x in column.to_pylist()]
+
+
+def _joined(column: pa.ChunkedArray, kind) -> np.ndarray:
+    return np.concatenate([*_unpacked(column, kind), np.empty(0, kind)])
+
+
+def _bucket_keys(rows: pa.Table) -> np.ndarray:
+    """Keys that were sent without their bucket, which is the upper half."""
+    parts = [np.uint64(bucket) << np.uint64(32) | keys for bucket, keys in zip(rows["bucket"].to_pylist(), _unpacked(rows["keys"], np.uint32))]
+    return np.concatenate([*parts, np.empty(0, np.uint64)])
 
 
-def _by_bucket(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
-    bucket = (keys % np.uint64(buckets)).astype(np.int64)
+def _by_bucket(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    bucket = (keys >> np.uint64(32)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
-    cuts = np.flatnonzero(np.append(True, np.diff(bucket[order]) > 0)) if len(order) else []
-    for part in np.split(order, cuts[1:]) if len(order) else []:
+    for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(order) else []:
         yield int(bucket[part[0]]), part
 
 
@@ -176,43 +198,53 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     def keys_of(key: tuple, rows: pa.Table) -> pa.Table:
         """The shard's keys by bucket, and which of them two of its documents have."""
-        shard = _Shard(rows)
+        shard = _Shard(rows, n)
         order = np.lexsort((shard.doc, shard.keys))
         keys, doc = shard.keys[order], shard.doc[order]
         starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.empty(0, np.int64)
         ends = np.append(starts[1:], len(keys))[:len(starts)] - 1
         keys, twice = keys[starts], doc[starts] != doc[ends]
-        out = [(b, key[0].as_py(), _packed(keys[part]), _packed(twice[part])) for b, part in _by_bucket(keys, n)]
+        out = [(b, key[0].as_py(), _packed(keys[part], np.uint32), _packed(twice[part])) for b, part in _by_bucket(keys)]
         return pa.table([list(c) for c in zip(*out)] or [[]] * 4, schema=pa.schema([("bucket", pa.int32()), ("shard", pa.int32()), ("keys", pa.binary()), ("twice", pa.binary())]))
 
     def shared_keys(rows: pa.Table) -> pa.Table:
         """For each shard, the keys of a bucket that another document has, too."""
-        parts = [np.frombuffer(k, np.uint64) for k in rows["keys"].to_pylist()]
+        parts = _unpacked(rows["keys"], np.uint32)
         every, number = np.unique(np.concatenate(parts), return_inverse=True)
         often = np.bincount(number) > 1
-        often[number[np.frombuffer(b"".join(rows["twice"].to_pylist()), bool)]] = True
+        often[number[_joined(rows["twice"], bool)]] = True
         keys = [_packed(part[often[np.searchsorted(every, part)]]) for part in parts]
-        return pa.table({"shard": rows["shard"], "keys": pa.array(keys, pa.binary())})
+        return pa.table({"bucket": rows["bucket"], "shard": rows["shard"], "keys": pa.array(keys, pa.binary())})
 
     def shared_passages(key: tuple, rows: pa.Table, keys: pa.Table) -> pa.Table:
         """The shard's passages under shared keys, by bucket, each distinct one once with its first document."""
-        shard, out = _Shard(rows), []
-        at, number, letters, offsets = shard.shared(np.frombuffer(b"".join(keys["keys"].to_pylist()), np.uint64))
+        shard, out = _Shard(rows, n), []
+        at, number, letters, offsets = shard.shared(_bucket_keys(keys))
         doc, own = np.full(len(offsets) - 1, NO_ID), np.zeros(len(offsets) - 1, np.uint64)
         np.minimum.at(doc, number, shard.doc[at])
         own[number] = shard.keys[at]
-        for bucket, part in _by_bucket(own, n):
+        for bucket, part in _by_bucket(own):
             text, sizes = take_rows(letters, offsets, part)
-            out.append((bucket, key[0].as_py(), _packed(part, np.int32), _packed(own[part]), _packed(doc[part]), _packed(sizes, np.uint8), text.tobytes()))
+            out.append((bucket, key[0].as_py(), _packed(part, np.int32), _packed(own[part], np.uint32),
+                        _packed(doc[part]), _packed(sizes, np.uint8), _packed(text)))
         return pa.table([list(c) for c in zip(*out)] or [[]] * 7, schema=pa.schema(
             [("bucket", pa.int32()), ("shard", pa.int32())] + [(c, pa.binary()) for c in ("number", "keys", "doc", "sizes", "text")]))
 
     def holders(rows: pa.Table) -> pa.Table:
         """For each passage of a bucket, runs of strings with the same first holder: their number and that id."""
-        data = {c: [np.frombuffer(x, kind) for x in rows[c].to_pylist()] for c, kind in (("doc", np.int64), ("sizes", np.uint8), ("text", np.uint8))}
+        data = {c: _unpacked(rows[c], kind) for c, kind in (("doc", np.int64), ("keys", np.uint32), ("sizes", np.uint8), ("text", np.uint8))}
         text, sizes = np.concatenate(data["text"]), np.concatenate(data["sizes"]).astype(np.int64)
         offsets = offsets_of(sizes)
-        least = first_holders(text, offsets, np.concatenate(data["doc"]))
+        kept, number = distinct(text, offsets[:-1], sizes)
+        doc = np.full(len(kept), NO_ID)
+        np.minimum.at(doc, number, np.concatenate(data["doc"]))
+        # A passage with a key of its own has no string in common with another.
+        _, key, uses = np.unique(np.concatenate(data["keys"])[kept], return_inverse=True, return_counts=True)
+        least, strings = np.repeat(doc, sizes[kept] - LENGTH + 1), offsets_of(sizes[kept] - LENGTH + 1)
+        mixed = np.flatnonzero(uses[key] > 1)
+        some, some_sizes = take_rows(text, offsets, kept[mixed])
+        least[np.repeat(uses[key] > 1, np.diff(strings))] = first_holders(some, offsets_of(some_sizes), doc[mixed])
+        least, _ = take_rows(least, strings, number)
         windows = offsets_of(sizes - LENGTH + 1)
         cut = np.append(True, least[1:] != least[:-1])
         cut[windows[:-1]] = True
@@ -226,13 +258,13 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             out["runs"].append(_packed(np.diff(per_passage[a:b + 1]), np.uint8))
             out["length"].append(_packed(run[part], np.uint8))
             out["first"].append(_packed(least[at[part]]))
-        return pa.table({"shard": rows["shard"], "number": rows["number"], "keys": rows["keys"]} | {c: pa.array(v, pa.binary()) for c, v in out.items()})
+        return pa.table({"bucket": rows["bucket"], "shard": rows["shard"], "number": rows["number"], "keys": rows["keys"]} | {c: pa.array(v, pa.binary()) for c, v in out.items()})
 
     def kept(key: tuple, rows: pa.Table, found: pa.Table) -> pa.Table:
-        shard = _Shard(rows)
-        data = {c: np.frombuffer(b"".join(found[c].to_pylist()), kind) for c, kind in
-                (("number", np.int32), ("keys", np.uint64), ("runs", np.uint8), ("length", np.uint8), ("first", np.int64))}
-        at, number, _, _ = shard.shared(data["keys"])
+        shard = _Shard(rows, n)
+        data = {c: _joined(found[c], kind) for c, kind in
+                (("number", np.int32), ("runs", np.uint8), ("length", np.uint8), ("first", np.int64))}
+        at, number, _, _ = shard.shared(_bucket_keys(found))
         row = np.empty(len(data["number"]), np.int64)
         row[data["number"]] = np.arange(len(row))
         runs = offsets_of(data["runs"])
@@ -242,10 +274,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         stop = np.cumsum(length)
         start = shard.first[at][which] + stop - length - (offsets_of(shard.count[at])[:-1])[which]
         gone = first < shard.doc[at][which]
-        cover = np.zeros(len(shard.text) + 1, np.int64)
+        cover = np.zeros(len(shard.text) + 1, np.int32)
         np.add.at(cover, start[gone], 1)
         np.add.at(cover, (start + length)[gone] + LENGTH - 1, -1)
-        removed = np.cumsum(cover)[:-1] > 0
+        removed = np.cumsum(cover, dtype=np.int32)[:-1] > 0
         edge = np.diff(np.concatenate([[0], removed.astype(np.int8), [0]]))
         edge_at_start = np.zeros(len(removed) + 1, bool)
         edge_at_start[shard.starts] = True
@@ -260,10 +292,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         return pa.table({"doc_id": shard.ids, "n_bytes": np.diff(shard.starts), "kept": texts, "removed": spans})
 
     keys = docs.groupBy("shard").applyInArrow(keys_of, "bucket int, shard int, keys binary, twice binary")
-    keys = keys.groupBy("bucket").applyInArrow(shared_keys, "shard int, keys binary")
+    keys = keys.groupBy("bucket").applyInArrow(shared_keys, "bucket int, shard int, keys binary")
     found = docs.groupBy("shard").cogroup(keys.groupBy("shard")).applyInArrow(
         shared_passages, "bucket int, shard int, number binary, keys binary, doc binary, sizes binary, text binary")
-    found = found.groupBy("bucket").applyInArrow(holders, "shard int, number binary, keys binary, runs binary, length binary, first binary")
+    found = found.groupBy("bucket").applyInArrow(holders, "bucket int, shard int, number binary, keys binary, runs binary, length binary, first binary")
     return docs.groupBy("shard").cogroup(found.groupBy("shard")).applyInArrow(
         kept, "doc_id bigint, n_bytes bigint, kept binary, removed array<struct<start: bigint, stop: bigint>>")
 
