@@ -8,6 +8,7 @@ else the session's warehouse folder. A job never picks a machine-local folder.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,3 +55,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint in the shared checkpoint folder (survives executor loss)."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write a result that others join to the shared store and read it back.
+
+    Spark then knows its true size, so it broadcasts a small table by its own threshold instead of
+    shuffling the large side, and a lost executor costs no recomputation.
+    """
+    folder = f"{shared_root(df.sparkSession)}/pedalflow/stored-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
