@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.llm.ragged import column_words, text_slices
+from pedalflow.sources.storage import stored
 
 MARK = "▁"
 UNKNOWN = "und"
@@ -152,7 +153,7 @@ def learn_languages(labelled: DataFrame, lattice: Lattice, rows: int = LEARN_ROW
     gathers in a task is bounded. No labelled rows give a model that knows no language.
     """
     labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
-    share = labelled.groupBy("lang").count().select("lang", (F.lit(float(rows)) / F.col("count")).alias("share"))
+    share = stored(labelled.groupBy("lang").count().select("lang", (F.lit(float(rows)) / F.col("count")).alias("share")))
     chosen = labelled.join(share, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < F.col("share") * 1_000_003)
     words = (chosen.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("word <> ''")
              .groupBy("lang", "word").count())

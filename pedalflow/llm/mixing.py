@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from pedalflow.sources.storage import cut_lineage
+from pedalflow.sources.storage import cut_lineage, stored
 
 #: Blocks of a source, a power of two. The last pass meets its budget to within one block.
 BLOCKS = 4_096
@@ -97,9 +97,9 @@ def mixing_plan(docs: DataFrame, max_repeats: float | None = 1.5, entropy: float
                                                    F.col("source").eqNullSafe(F.col("name")))
             .where(F.col("sofar") <= (F.col("passes") - F.floor("passes")) * F.col("all")).where("passes > floor(passes)")
             .groupBy("name").agg((F.max("place") + 1).alias("blocks")))
-    return (planned.join(paid, F.col("source").eqNullSafe(F.col("name")), "left")
-            .select("source", "n_tokens", "share", "weight", F.floor("passes").cast("int").alias("whole"),
-                    F.coalesce("blocks", F.lit(0)).alias("blocks")))
+    return stored(planned.join(paid, F.col("source").eqNullSafe(F.col("name")), "left")
+                  .select("source", "n_tokens", "share", "weight", F.floor("passes").cast("int").alias("whole"),
+                          F.coalesce("blocks", F.lit(0)).cast("bigint").alias("blocks")))
 
 
 def mixed(docs: DataFrame, plan: DataFrame) -> DataFrame:

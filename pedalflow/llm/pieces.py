@@ -52,7 +52,7 @@ class PieceModel:
 
     def neighbours(self, left: str, right: str) -> bool:
         """Whether the two pieces stay as they are when their joined text is encoded."""
-        if len(self.stable) > 1_000_000:  # a cache only
+        if len(self.stable) > 300_000:  # a cache only
             self.stable.clear()
         fits = self.stable[left, right] = self.merge(left + right) == ([left, right] if left else [right])
         return fits
@@ -172,6 +172,16 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
     The vocabulary writes a space and the mark U+2581 alike, so a text restores with that mark
     read as a space. Repeated rows give repeated results; other columns are not read.
     """
-    ids = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("ids", encoded(F.col("text"), model))
-    return ids.select("doc_id", "ids", F.size("ids").alias("n_ids"),
-                      (decoded(F.col("ids"), model) == F.replace("text", F.lit(MARK), F.lit(" "))).alias("restored"))
+
+    @F.arrow_udf("struct<ids: array<int>, restored: boolean>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            lists, same = [pa.array([], pa.list_(pa.int32()))], [pa.array([], pa.bool_())]
+            for texts in text_slices(batch):
+                ids, offsets = model.encode(texts)
+                lists.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids)))
+                same.append(pc.equal(pa.array(model.decode(ids, offsets), pa.string()), pc.replace_substring(texts, MARK, " ")))
+            yield pa.StructArray.from_arrays([pa.concat_arrays(lists), pa.concat_arrays(same)], names=["ids", "restored"])
+
+    found = docs.select("doc_id", encode("text").alias("found"))
+    return found.select("doc_id", "found.ids", F.size("found.ids").alias("n_ids"), "found.restored")

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def text_slices(texts: pa.Array, max_bytes: int = 32 << 20) -> Iterator[pa.Array]:
+def text_slices(texts: pa.Array, max_bytes: int = 8 << 20) -> Iterator[pa.Array]:
     """Cut a string column into consecutive slices of about `max_bytes` (one text at least), NULL as empty."""
     texts = pc.fill_null(texts, "")
     if not len(texts):
