@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow import schemas
+from pedalflow.sources.storage import stored
 
 LAKE_COLUMNS = ["programme", "source_file", "published_at", *schemas.COUNT_COLUMNS]
 
@@ -13,12 +14,11 @@ LAKE_COLUMNS = ["programme", "source_file", "published_at", *schemas.COUNT_COLUM
 def current_versions(counts: DataFrame) -> DataFrame:
     """Rows of each source file's latest published version; older versions vanish entirely.
 
-    The latest version per file is found by a grouped max (one small row per
-    file and version) and applied as a semi join, so the count rows are never
-    gathered per file: a file holding a large share of all rows does not land
-    in one task.
+    The latest version per file is found by a grouped max and kept as a small
+    table, so Spark knows its size and broadcasts it: the count rows are
+    filtered where they are read and never shuffled by file.
     """
-    latest = counts.groupBy("source_file").agg(F.max("published_at").alias("published_at"))
+    latest = stored(counts.groupBy("source_file").agg(F.max("published_at").alias("published_at")))
     return counts.join(latest, ["source_file", "published_at"], "left_semi").select(*LAKE_COLUMNS)
 
 
@@ -30,7 +30,7 @@ def merge_files(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     """
     old_v = existing.groupBy("source_file").agg(F.max("published_at").alias("old_at"))
     new_v = incoming.groupBy("source_file").agg(F.max("published_at").alias("new_at"))
-    versions = old_v.join(new_v, "source_file", "full")
+    versions = stored(old_v.join(new_v, "source_file", "full"))
     take_new = versions.filter(F.col("new_at").isNotNull() & (F.col("old_at").isNull() | (F.col("new_at") >= F.col("old_at"))))
     take_old = versions.filter(F.col("old_at").isNotNull() & (F.col("new_at").isNull() | (F.col("new_at") < F.col("old_at"))))
     kept_old = existing.join(take_old.select("source_file"), "source_file", "left_semi")
@@ -38,15 +38,6 @@ def merge_files(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     return kept_old.select(*LAKE_COLUMNS).unionByName(kept_new.select(*LAKE_COLUMNS))
 
 
-def merged_file_names(existing: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Source files whose incoming rows replace the lake's rows (or are new to it)."""
-    old_v = existing.groupBy("source_file").agg(F.max("published_at").alias("old_at"))
-    new_v = incoming.groupBy("source_file").agg(F.max("published_at").alias("new_at"))
-    return (new_v.join(old_v, "source_file", "left")
-            .filter(F.col("old_at").isNull() | (F.col("new_at") >= F.col("old_at")))
-            .select("source_file"))
-
-
 def dedup_observations(lake: DataFrame) -> DataFrame:
     """Distinct count rows (programme plus the eleven data columns) with their number of copies.
 
@@ -78,7 +69,7 @@ def file_version_changes(counts: DataFrame) -> DataFrame:
             .filter((F.col("n_versions") >= 2) & (F.col("published_at") < F.col("new_at")))
             .groupBy("source_file", "new_at")
             .agg(F.max_by(F.struct("published_at", "n"), "published_at").alias("old")))
-    pairs = prev.select("source_file", F.col("old.published_at").alias("old_at"), "new_at")
+    pairs = stored(prev.select("source_file", F.col("old.published_at").alias("old_at"), "new_at"))
     tagged = (counts.join(pairs, "source_file")
               .filter((F.col("published_at") == F.col("old_at")) | (F.col("published_at") == F.col("new_at")))
               .withColumn("is_new", F.col("published_at") == F.col("new_at")))

@@ -2,21 +2,24 @@
 
 Every job writes under one folder (`root`, see `pedalflow.sources.storage`):
 
-    root/landed/<programme>      typed count rows, one partition per source file
-    root/quarantine/<programme>  rejected lines and records, one partition per source file
-    root/quality/<programme>     per-file quality profile, one partition per source file
+    root/landed/<programme>/<load>      typed count rows, one partition per source file
+    root/quarantine/<programme>/<load>  rejected lines and records, one partition per source file
+    root/quality/<programme>/<load>     per-file quality profile, one partition per source file
     root/register                the loaded site register
-    root/lake                    the merged count lake, one partition per source file
-    root/lake_current            the current lake as landed from the count tables
+    root/lake                    the count lake, one partition per source file and version
+    root/lake_versions           the versions that the lake holds
     root/models/<model>          stored models (dimensions and wide facts)
     root/seeds/clean_group_lengths  the cleaned length lookup as a header CSV
 
-Per-file partitions are written with dynamic partition overwrite, so loading a
-file again replaces exactly its own objects and nothing else.
+Nothing that a result was returned from is overwritten: every load has a folder
+of its own, and a lake partition is named by the version's content. A load that
+yields no rows for a file leaves none behind from an earlier load, and results
+stay readable after later loads.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -28,7 +31,7 @@ from pedalflow.operators import lake as lake_ops
 from pedalflow.operators import quality, repair, staging
 from pedalflow.sources.listing import discover
 from pedalflow.sources.sinks import register_path, write_csv_lookup, write_partitioned, write_table
-from pedalflow.sources.storage import cut_lineage
+from pedalflow.sources.storage import cut_lineage, stored
 
 LANDED_SCHEMA = ("line_no bigint, wave string, site_id string, date date, weather string, time_s int, "
                  "day string, round string, direction string, path string, mode string, count bigint, "
@@ -38,7 +41,8 @@ PROFILE_SCHEMA = ("rows_kept bigint, empty_rows bigint, duplicate_rows bigint, i
                   "missing_path bigint, missing_count bigint, source_file string")
 LAKE_SCHEMA = ("programme string, published_at timestamp, wave string, site_id string, date date, "
                "weather string, time_s int, day string, round string, direction string, path string, "
-               "mode string, count bigint, source_file string")
+               "mode string, count bigint, source_file string, version string")
+VERSION_SCHEMA = "source_file string, version string"
 
 
 @dataclass
@@ -93,24 +97,18 @@ def load_counts(spark: SparkSession, lines: DataFrame, listing: DataFrame, progr
         files.select(F.col("key").alias("source_file")), "source_file", "left_semi")
     profile = repair.quality_profile(staged.filter(F.col("status").isin("kept", "empty", "bad_count")), present)
 
+    load = uuid.uuid4().hex
     landed_path, quarantine_path, profile_path = (
-        f"{root}/landed/{programme}", f"{root}/quarantine/{programme}", f"{root}/quality/{programme}")
+        f"{root}/{kind}/{programme}/{load}" for kind in ("landed", "quarantine", "quality"))
     write_partitioned(kept, landed_path)
     write_partitioned(refused, quarantine_path)
     write_partitioned(profile, profile_path)
 
-    loaded = files.select(F.col("key").alias("source_file"))
     table = f"landed_{programme}_counts"
-    register_path(spark, table, landed_path, LANDED_SCHEMA)
-    rows = (spark.read.schema(LANDED_SCHEMA).parquet(landed_path)
-            .join(loaded, "source_file", "left_semi")
-            .select("source_file", "line_no", *schemas.COUNT_COLUMNS))
-    quarantine = (spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path)
-                  .join(loaded, "source_file", "left_semi").select(*repair.REJECT_COLUMNS))
-    prof = (spark.read.schema(PROFILE_SCHEMA).parquet(profile_path)
-            .join(loaded, "source_file", "left_semi")
-            .select("source_file", "rows_kept", "empty_rows", "duplicate_rows", "invalid_dates",
-                    "missing_path", "missing_count"))
+    rows = register_path(spark, table, landed_path, LANDED_SCHEMA).select("source_file", "line_no", *schemas.COUNT_COLUMNS)
+    quarantine = spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path).select(*repair.REJECT_COLUMNS)
+    prof = spark.read.schema(PROFILE_SCHEMA).parquet(profile_path).select(
+        "source_file", "rows_kept", "empty_rows", "duplicate_rows", "invalid_dates", "missing_path", "missing_count")
     return LoadResult(rows, quarantine, prof, files, table)
 
 
@@ -122,33 +120,32 @@ def loaded_as_lake_rows(result: LoadResult, programme: str) -> DataFrame:
             .select(*lake_ops.LAKE_COLUMNS))
 
 
-def store_current_lake(spark: SparkSession, current: DataFrame, root: str) -> DataFrame:
-    """Write the current lake partitioned by source file and read it back."""
-    path = f"{root}/lake_current"
-    write_partitioned(current, path)
-    return spark.read.schema(LAKE_SCHEMA).parquet(path).select(*lake_ops.LAKE_COLUMNS)
+def store_lake(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
+    """Keep lake rows under root/lake and return them from there.
 
+    A file's version is named by its publication time, row count and row hashes. Versions that the lake holds
+    already are not written again, a changed file gets a partition of its own, and only the versions of `rows`
+    are returned. Running it again with the same rows writes nothing.
+    """
+    path, known = f"{root}/lake", f"{root}/lake_versions"
+    content = F.sum(F.xxhash64(*lake_ops.LAKE_COLUMNS).cast("decimal(38,0)"))
+    versions = stored(rows.groupBy("source_file", "published_at").agg(
+        F.concat_ws("_", F.unix_micros("published_at"), F.count("*"), content).alias("version")))
+    held = _read_or_none(spark, known, VERSION_SCHEMA)
+    new = versions if held is None else versions.join(held, ["source_file", "version"], "left_anti")
+    new = stored(new)
+    if not new.isEmpty():
+        write_partitioned(rows.join(new, ["source_file", "published_at"]), path, ["source_file", "version"])
+        new.select("source_file", "version").write.mode("append").parquet(known)
+    lake = _read_or_none(spark, path, LAKE_SCHEMA)
+    if lake is None:
+        return rows
+    return lake.join(versions.select("source_file", "version"), ["source_file", "version"], "left_semi").select(*lake_ops.LAKE_COLUMNS)
 
-def merge_into_lake(spark: SparkSession, current: DataFrame, incoming: DataFrame, root: str) -> DataFrame:
-    """Upsert incoming files into the lake at root/lake and return the lake's rows.
 
-    The lake starts as the current lake when it does not exist yet. Only the
-    partitions of files whose incoming version is at least as new as the lake's
-    are written (dynamic partition overwrite); every other file stays as it is.
-    Running the merge again with the same inputs rewrites the same rows.
-    """
-    path = f"{root}/lake"
-    existing = _read_or_none(spark, path, LAKE_SCHEMA)
-    if existing is None:
-        write_partitioned(current, path)
-        existing = spark.read.schema(LAKE_SCHEMA).parquet(path)
-    existing = existing.select(*lake_ops.LAKE_COLUMNS)
-    incoming = cut_lineage(incoming.select(*lake_ops.LAKE_COLUMNS))
-    winners = lake_ops.merged_file_names(existing, incoming)
-    to_write = incoming.join(winners, "source_file", "left_semi")
-    if not to_write.isEmpty():
-        write_partitioned(to_write, path)
-    return spark.read.schema(LAKE_SCHEMA).parquet(path).select(*lake_ops.LAKE_COLUMNS)
+def merge_into_lake(spark: SparkSession, current: DataFrame, incoming: DataFrame, root: str) -> DataFrame:
+    """Merge newly loaded files with the current lake, per file by publication time, and store the result."""
+    return store_lake(spark, lake_ops.merge_files(current, incoming), root)
 
 
 def load_register(spark: SparkSession, sites: DataFrame, root: str) -> DataFrame:

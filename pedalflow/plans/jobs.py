@@ -387,7 +387,7 @@ def ingest_site_register(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_current_lake_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current lake written partitioned by source file, read back from storage."""
-    return ingest.store_current_lake(spark, Models(spark, data_dir).lake, dataset_root(spark, data_dir))
+    return ingest.store_lake(spark, Models(spark, data_dir).lake, dataset_root(spark, data_dir))
 
 
 def merge_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -421,33 +421,22 @@ def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- continuous jobs -------------------------------------------------------------------
 
 def _stream_source(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A table's Parquet files in `data_dir` read as a stream (new files are new input)."""
+    """A table's Parquet files read as a stream (new files are new input), be the table a file or a folder."""
     from pedalflow.sources.tables import TABLE_SCHEMAS
-    reader = (spark.readStream.schema(TABLE_SCHEMAS[name]).format("parquet")
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).format("parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.load(data_dir)
+    return reader.load(f"{data_dir.rstrip('/')}/{name}*.parquet")
 
 
 def stream_count_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuous load of count lines into typed rows; runs until the input is drained
-    (resuming from its checkpoint) and returns the typed rows written so far."""
-    from pedalflow.sources.listing import strategic_keys, cycleway_keys
-    from pedalflow.streaming.count_files import start_count_files_stream
+    (resuming from its checkpoint) and returns the typed rows of all listed files."""
+    from pedalflow.streaming.count_files import start_count_files_stream, typed_rows
     root = dataset_root(spark, data_dir) + "/stream_count_files"
-    listing = read_table(spark, data_dir, "listing")
-    files = (cycleway_keys(listing).select("key", F.lit("cycleway").alias("programme"))
-             .unionByName(strategic_keys(listing).select("key", F.lit("strategic").alias("programme"))))
     lines = _stream_source(spark, data_dir, "count_lines")
-    for q in start_count_files_stream(spark, lines, files, f"{root}/rows", f"{root}/_checkpoint",
-                                      trigger={"availableNow": True}):
-        q.awaitTermination()
-    return (spark.read.schema("programme string, source_file string, line_no bigint, wave string, "
-                              "site_id string, date date, weather string, time_s int, day string, "
-                              "round string, direction string, path string, mode string, count bigint, "
-                              "reason string")
-            .parquet(f"{root}/rows").filter(F.col("reason").isNull()).drop("reason"))
+    start_count_files_stream(lines, root, f"{root}/_checkpoint", trigger={"availableNow": True}).awaitTermination()
+    return typed_rows(spark, root, read_table(spark, data_dir, "listing"))
 
 
 def stream_weekday_flow(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,20 +10,21 @@ from pyspark.sql import functions as F
 WRITE_SPREAD = 16
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str = "source_file") -> None:
+def write_partitioned(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write one Parquet object set per partition value, replacing only the partitions written.
 
     Dynamic partition overwrite keeps every other partition, so a rerun over the
     same files replaces their objects and leaves the rest of the lake untouched.
-    Rows are clustered by the partition column plus a deterministic spread key (a
+    Rows are clustered by the partition columns (default: source_file) plus a deterministic spread key (a
     hash of the row), so each task writes few files, a large file is written by
     several tasks, and a recomputed task sends the same rows to the same place.
     """
     spread = F.pmod(F.xxhash64(*df.columns), F.lit(WRITE_SPREAD))
-    (df.repartition(partition_col, spread)
+    columns = partition_by or ["source_file"]
+    (df.repartition(*columns, spread)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(partition_col)
+       .partitionBy(*columns)
        .parquet(path))
 
 

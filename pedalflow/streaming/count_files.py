@@ -1,175 +1,67 @@
 """Continuous load of count files as their raw lines land.
 
-Lines arrive in any order and in any number of micro-batches. A stateful
-operator keyed by source file keeps, per file, the next line number it expects,
-the lines that arrived ahead of it, and the repair buffer; whenever the next
-lines are present it advances through them with the same repair rules as the
-batch load and emits the records they complete. Each file's first record is
-tagged as its header. Typing (missing-value tokens, dates, times, counts) is
-done by the same Spark expressions as the batch load, after the stateful step.
-
-Output goes to a Parquet file sink with a checkpoint, so progress and output
-commit together: a stopped and restarted job resumes where it left off and
-never writes a record twice. A fragment buffer left at the end of the lines
-received so far stays in the state (more lines may complete it), so it is not
-quarantined until a later full line rejects it.
+Each micro-batch is kept under its batch id. The files that received lines are then repaired and
+parsed again from all their lines so far, by the batch load's own steps, and their partitions are
+replaced; other files are not touched. Lines may come in any order and in any number of batches. A
+replayed batch rewrites the same files, so together with the stream's checkpoint no record is lost
+or written twice.
+
+Every outcome of a file is kept in its partition: typed rows, empty records and refused lines with
+their text and reason. A record cut off at the end of what has arrived is refused for now; the
+next lines of its file replace that verdict. Which programme a file belongs to is decided when
+results are read, so a file may be listed after its lines have arrived.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pedalflow import schemas
-from pedalflow.operators import repair
-
-OUTPUT_SCHEMA = ("source_file string, line_no bigint, text string, n_lines int, kind string")
-STATE_SCHEMA = ("next_line bigint, pending_no array<bigint>, pending_line array<string>, "
-                "buf string, buf_commas int, buf_first bigint, buf_lines int, header_seen boolean")
-
-BOM = "\ufeff"
-FIELDS = schemas.CSV_FIELDS
-
-# The state function runs in Python workers; shipping this module's code with
-# it means executors need no installed copy of the package for this job.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _strip(line: str) -> str:
-    if line.startswith(BOM):
-        line = line[1:]
-    return line.strip(" \t")
-
-
-class _FileRepair:
-    """Repair state of one file: the buffer of fragments and the header flag."""
-
-    def __init__(self, fields: int, buf: str | None, commas: int, first: int | None, n: int, header_seen: bool):
-        self.full = fields - 1
-        self.buf, self.commas, self.first, self.n = buf, commas, first, n
-        self.header_seen = header_seen
-        self.out: list[tuple[int, str, int, str]] = []
-
-    def _record(self, line_no: int, text: str, n_lines: int) -> None:
-        kind = "record" if self.header_seen else "header"
-        self.header_seen = True
-        self.out.append((line_no, text, n_lines, kind))
-
-    def _reject_buffer(self) -> None:
-        self.out.append((self.first, self.buf, self.n, "incomplete_record"))
-        self.buf, self.commas, self.first, self.n = None, 0, None, 0
-
-    def feed(self, line_no: int, raw: str) -> None:
-        text = _strip(raw)
-        if text == "":
-            return
-        commas = text.count(",")
-        if commas > self.full:
-            self.out.append((line_no, text, 1, "too_many_fields"))
-        elif commas == self.full:
-            if self.buf is None:
-                self._record(line_no, text, 1)
-            elif self.commas == 0:
-                merged, first, n = self.buf + text, self.first, self.n + 1
-                self.buf, self.commas, self.first, self.n = None, 0, None, 0
-                self._record(first, merged, n)
-            else:
-                self._reject_buffer()
-                self._record(line_no, text, 1)
-        elif self.buf is None:
-            self.buf, self.commas, self.first, self.n = text, commas, line_no, 1
-        elif self.commas + commas == self.full:
-            merged, first, n = self.buf + text, self.first, self.n + 1
-            self.buf, self.commas, self.first, self.n = None, 0, None, 0
-            self._record(first, merged, n)
-        elif self.commas + commas > self.full:
-            self._reject_buffer()
-            self.buf, self.commas, self.first, self.n = text, commas, line_no, 1
-        else:
-            self.buf, self.commas, self.n = self.buf + text, self.commas + commas, self.n + 1
-
-    def finish(self) -> None:
-        if self.buf is not None:
-            self._reject_buffer()
-
-
-def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    source_file = key[0]
-    if state.exists:
-        next_line, p_no, p_line, buf, bc, bl, bn, header_seen = state.get
-        pending = dict(zip(list(p_no or []), list(p_line or [])))
-    else:
-        next_line, buf, bc, bl, bn, header_seen = 1, None, 0, None, 0, False
-        pending = {}
-    for pdf in batches:
-        pending.update(zip(pdf["line_no"].tolist(), pdf["line"].tolist()))
-    fr = _FileRepair(FIELDS, buf, bc, bl, bn, header_seen)
-    while next_line in pending:
-        fr.feed(next_line, pending.pop(next_line))
-        next_line += 1
-    nos = sorted(pending)
-    state.update((next_line, nos, [pending[n] for n in nos], fr.buf, fr.commas, fr.first, fr.n,
-                  fr.header_seen))
-    rows = fr.out
-    if rows:
-        yield pd.DataFrame({
-            "source_file": [source_file] * len(rows),
-            "line_no": [r[0] for r in rows],
-            "text": [r[1] for r in rows],
-            "n_lines": [r[2] for r in rows],
-            "kind": [r[3] for r in rows],
-        })
-
-
-def repaired_stream(lines: DataFrame) -> DataFrame:
-    """Streaming records, headers and rejects from a stream of raw lines."""
-    return (lines.groupBy("source_file")
-            .applyInPandasWithState(_advance, OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout))
-
-
-def typed_stream(repaired: DataFrame, files: DataFrame) -> DataFrame:
-    """Typed rows and quarantine rows of a repaired stream, with the programme of each file.
-
-    Output columns: programme, source_file, line_no, the 11 count columns, and
-    `reason` (NULL for a typed row, else why the line or record was refused).
-    """
-    tagged = repaired.join(files.select(F.col("key").alias("source_file"), "programme"), "source_file")
-    data = tagged.filter(F.col("kind") == "record").withColumnRenamed("text", "record")
-    parsed = repair.parse_records(data, extra=["programme"])
-    typed = parsed.filter(F.col("status") != "empty").select(
-        "programme", "source_file", "line_no", *schemas.COUNT_COLUMNS,
-        F.when(F.col("status") == "bad_count", F.lit("bad_count")).alias("reason"))
-    return typed
-
-
-def start_count_files_stream(spark: SparkSession, lines: DataFrame, files: DataFrame, sink: str,
-                             checkpoint: str, trigger: dict | None = None, query_name: str | None = None):
-    """Start the continuous load: repaired, typed rows appended to a Parquet sink.
-
-    The sink holds typed rows (reason NULL) and refused data records (reason
-    'bad_count'); refused lines and headers that do not match go to
-    `<sink>_quarantine`, with its own checkpoint. Returns both streaming queries.
-    """
-    repaired = repaired_stream(lines)
-    typed = typed_stream(repaired, files)
-    writer = (typed.writeStream.format("parquet").outputMode("append")
-              .option("path", sink).option("checkpointLocation", checkpoint))
-    refused = (repaired.filter(F.col("kind").isin("too_many_fields", "incomplete_record")
-                               | ((F.col("kind") == "header") & (F.col("text") != schemas.CSV_HEADER)))
-               .select("source_file", "line_no", "text",
-                       F.when(F.col("kind") == "header", F.lit("bad_header")).otherwise(F.col("kind")).alias("reason")))
-    qwriter = (refused.writeStream.format("parquet").outputMode("append")
-               .option("path", sink + "_quarantine").option("checkpointLocation", checkpoint + "_quarantine"))
+from pedalflow.plans.ingest import stage_count_lines
+from pedalflow.sources.listing import cycleway_keys, strategic_keys
+from pedalflow.sources.sinks import write_partitioned
+from pedalflow.sources.storage import stored
+
+LINES_SCHEMA = "source_file string, line_no bigint, line string, batch_id bigint"
+STAGED_SCHEMA = ("line_no bigint, text string, status string, wave string, site_id string, date date, weather string, "
+                 "time_s int, day string, round string, direction string, path string, mode string, count bigint, "
+                 "source_file string")
+
+
+def write_batch(root: str):
+    """foreachBatch function: keep the batch's lines and load the files that they belong to again."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        write_partitioned(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{root}/lines", ["batch_id"])
+        lines = spark.read.schema(LINES_SCHEMA).parquet(f"{root}/lines").where(F.col("batch_id") <= batch_id)
+        touched = stored(lines.where(F.col("batch_id") == batch_id).select(F.col("source_file").alias("key")).distinct())
+        write_partitioned(stage_count_lines(lines.drop("batch_id"), touched), f"{root}/staged")
+    return write
+
+
+def start_count_files_stream(lines: DataFrame, root: str, checkpoint: str, trigger: dict | None = None):
+    """Start the continuous load of a stream of lines (source_file, line_no, line) into folders under `root`."""
+    writer = lines.writeStream.foreachBatch(write_batch(root)).option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
-        qwriter = qwriter.trigger(**trigger)
-    if query_name:
-        writer = writer.queryName(query_name)
-    return writer.start(), qwriter.start()
+    return writer.start()
+
+
+def _staged(spark: SparkSession, root: str, listing: DataFrame) -> DataFrame:
+    files = (cycleway_keys(listing).select("key", F.lit("cycleway").alias("programme"))
+             .unionByName(strategic_keys(listing).select("key", F.lit("strategic").alias("programme"))))
+    staged = spark.read.schema(STAGED_SCHEMA).parquet(f"{root}/staged")
+    return staged.join(files.withColumnRenamed("key", "source_file"), "source_file")
+
+
+def typed_rows(spark: SparkSession, root: str, listing: DataFrame) -> DataFrame:
+    """Typed count rows of all listed files so far."""
+    return (_staged(spark, root, listing).where("status = 'kept'")
+            .select("programme", "source_file", "line_no", *schemas.COUNT_COLUMNS))
+
+
+def quarantined_lines(spark: SparkSession, root: str, listing: DataFrame) -> DataFrame:
+    """Refused lines and records of all listed files so far, with their text and the reason."""
+    return (_staged(spark, root, listing).where("status not in ('kept', 'empty')")
+            .select("programme", "source_file", "line_no", "text", F.col("status").alias("reason")))

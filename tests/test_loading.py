@@ -84,16 +84,27 @@ def test_load_and_rerun(spark, scratch):
             p2["missing_path"], p2["missing_count"]) == (3, 1, 1, 2, 2, 2)
     landed = f"{root}/landed/cycleway"
     before = parquet_objects(landed)
-    assert {p.split("/")[0] for p in before} == {
+    assert {p.split("/")[1] for p in before} == {
         "source_file=p%2F2024 W1 spring-Set0001-Cycleways.csv", "source_file=p%2F2024 W1 spring-Set0002-Cycleways.csv"}
 
-    # Rerun with only the first file: its objects are replaced, the other file's stay.
+    # A load of only the first file returns that file; the earlier load's result stays readable.
     only_first = {k: v for k, v in FILES.items() if k.endswith("Set0001-Cycleways.csv")}
     again = ingest.load_counts(spark, lines_df(spark, only_first), listing_df(spark), "cycleway", root)
     after = parquet_objects(landed)
     second = [p for p in before if "Set0002" in p]
     assert second == [p for p in after if "Set0002" in p]
-    assert sorted(tuple(r) for r in again.rows.collect()) == rows
+    assert sorted(tuple(r) for r in again.rows.collect()) == [r for r in rows if r[0].endswith("Set0001-Cycleways.csv")]
+    assert sorted(tuple(r) for r in result.rows.collect()) == rows
+
+
+def test_corrected_and_spoilt_files(spark, scratch):
+    """A file's rows and rejects are those of its latest load alone (the lines are made up for the test)."""
+    root, name = f"{scratch}/corrected", next(k for k in FILES if k.endswith("Set0001-Cycleways.csv"))
+    good = {name: FILES[name]}
+    bad = {name: [FILES[name][0], "spoilt"]}
+    for files, n_rows, n_rejects in ((bad, 0, 1), (good, 2, 0), (bad, 0, 1)):
+        result = ingest.load_counts(spark, lines_df(spark, files), listing_df(spark), "cycleway", root)
+        assert (result.rows.count(), result.quarantine.count()) == (n_rows, n_rejects)
 
 
 def test_bad_header_quarantined(spark, scratch):
@@ -122,3 +133,7 @@ def test_merge_is_idempotent(spark, scratch):
     assert "p/older-file.csv" in files
     merged_counts = {r[-1] for r in first if r[1] != "p/older-file.csv"}
     assert merged_counts == {5, 7, 3, None}
+    # Published again in the count tables after the merge: the new version replaces the old rows.
+    newer = kept.withColumn("published_at", F.lit(dt.datetime(2031, 1, 1))).limit(1)
+    third = rows_of(ingest.merge_into_lake(spark, old.unionByName(newer), incoming, root))
+    assert len([r for r in third if r[1] == "p/older-file.csv"]) == 1

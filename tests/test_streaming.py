@@ -9,50 +9,53 @@ from pyspark.sql import functions as F
 from conftest import table_dir
 from helpers import same_rows
 from pedalflow.plans.models import Models
-from pedalflow.sources.listing import cycleway_keys, strategic_keys
 from pedalflow.sources.tables import TABLE_SCHEMAS
-from pedalflow.streaming.count_files import start_count_files_stream
+from pedalflow.streaming.count_files import quarantined_lines, start_count_files_stream, typed_rows
 from pedalflow.streaming.weekday_flow import current_flows, start_weekday_flow_stream
-from pedalflow.plans import ingest
-
-
-def land_in_parts(df, folder, column, parts):
-    """Write a table as several Parquet files, one per slice, to act as arriving input."""
-    bounded = df.withColumn("_part", F.pmod(F.xxhash64(column), F.lit(parts)))
-    for i in range(parts):
-        bounded.filter(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(f"{folder}/part{i}")
+from pedalflow.plans import ingest, jobs
 
 
 def test_count_files_stream_restarts(spark, scratch):
     d = table_dir("odd")
     root = f"{scratch}/stream_lines"
     lines = spark.read.parquet(f"{d}/count_lines.parquet")
-    # Lines arrive in four batches, each holding lines from all over every file.
-    land_in_parts(lines, f"{root}/in", F.col("line_no"), 4)
     listing = spark.read.parquet(f"{d}/listing.parquet")
-    files = (cycleway_keys(listing).select("key", F.lit("cycleway").alias("programme"))
-             .unionByName(strategic_keys(listing).select("key", F.lit("strategic").alias("programme"))))
+    # Lines arrive in four parts, each with lines from all over every file; two come after a restart.
+    parts = lines.withColumn("part", F.pmod(F.xxhash64("line_no"), F.lit(4)))
 
-    def run(max_files):
-        stream = (spark.readStream.schema(TABLE_SCHEMAS["count_lines"]).option("maxFilesPerTrigger", 1)
-                  .option("recursiveFileLookup", "true").parquet(f"{root}/in"))
-        qs = start_count_files_stream(spark, stream, files, f"{root}/out", f"{root}/ckpt",
-                                      trigger={"availableNow": True})
-        for q in qs:
-            q.awaitTermination()
+    def run(chosen):
+        for part in chosen:
+            parts.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(f"{root}/count_lines.parquet")
+        stream = jobs._stream_source(spark, root, "count_lines", max_files=1)
+        start_count_files_stream(stream, f"{root}/out", f"{root}/ckpt", trigger={"availableNow": True}).awaitTermination()
 
-    run(1)  # first start drains all input ...
-    run(1)  # ... a restart with nothing new adds nothing
-    got = spark.read.parquet(f"{root}/out").filter(F.col("reason").isNull()).drop("reason")
-    want = None
+    run([0, 1])
+    run([2, 3])
+    run([])
+    got = typed_rows(spark, f"{root}/out", listing)
+    refused = quarantined_lines(spark, f"{root}/out", listing)
+    want, want_refused = None, None
     for programme in ("cycleway", "strategic"):
-        part = ingest.load_counts(spark, lines, listing, programme, f"{root}/batch").rows.withColumn(
-            "programme", F.lit(programme))
-        want = part if want is None else want.unionByName(part)
-    cols = ["programme", "source_file", "line_no", "wave", "site_id", "date", "weather", "time_s", "day",
-            "round", "direction", "path", "mode", "count"]
-    ok, why = same_rows(got.select(*cols).collect(), want.select(*cols).collect())
+        load = ingest.load_counts(spark, lines, listing, programme, f"{root}/batch")
+        rows, lost = (part.withColumn("programme", F.lit(programme)) for part in (load.rows, load.quarantine))
+        want = rows if want is None else want.unionByName(rows)
+        want_refused = lost if want_refused is None else want_refused.unionByName(lost)
+    assert got.count() > 0
+    ok, why = same_rows(got.collect(), want.select(*got.columns).collect())
     assert ok, why
+    ok, why = same_rows(refused.collect(), want_refused.select(*refused.columns).collect())
+    assert ok, why
+
+
+def test_streams_read_tables_kept_as_folders(spark, scratch):
+    d, folder = table_dir("sf0.001"), f"{scratch}/folder_tables"
+    for name in ("count_lines", "listing", "strategic_counts", "cycleway_counts", "sites"):
+        spark.read.parquet(f"{d}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    for job in (jobs.stream_count_files, jobs.stream_weekday_flow):
+        rows = job(spark, folder).collect()
+        assert rows
+        ok, why = same_rows(rows, job(spark, d).collect())
+        assert ok, why
 
 
 def test_weekday_flow_stream_retracts_republished_files(spark, scratch):
