@@ -27,7 +27,7 @@ from pedalflow.sources.storage import shared_root
 VOCABULARY_FILE = "word_bpe_49k.json"
 END_ID = 2
 #: Ids in a shard, about: what one task holds in memory at a time.
-SHARD_IDS = 1 << 22
+SHARD_IDS = 1 << 21
 #: Passes over a shard, new symbols of one pass, and how often a pair must occur to get one.
 PASSES, PASS_RULES, LEAST_USES = 6, 2_500, 16
 #: Symbols whose pairs are counted in a pass, the most frequent ones.
@@ -40,7 +40,7 @@ SHARD_SCHEMA = ("part int, number int, first_doc bigint, last_doc bigint, n_ids
 
 
 #: Words that a worker keeps with their ids from one slice of texts to the next; the first ones, as frequent words come early.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 200_000
 
 
 @lru_cache(maxsize=1)
@@ -185,7 +185,7 @@ def write_token_files(docs: DataFrame, vocabulary: str) -> str:
 
         for batch in batches:
             start = 0
-            for texts in text_slices(batch.column("text")):
+            for texts in text_slices(batch.column("text"), 4 << 20):
                 ids, offsets = encode_texts(texts, vocabulary)
                 held.append((batch.column("doc_id").slice(start, len(texts)), ids, np.diff(offsets)))
                 start += len(texts)

@@ -22,7 +22,7 @@ from pedalflow.llm.ragged import offsets_of, take_rows
 LENGTH = 50
 PART = 32
 #: Strings in one passage at most, and bytes of text that a task handles at a time.
-PASSAGE, SHARD_BYTES = 64, 8 << 20
+PASSAGE, SHARD_BYTES = 64, 6 << 20
 NO_ID = np.iinfo(np.int64).max
 FACTOR = 0x9E3779B97F4A7C15
 
@@ -44,7 +44,7 @@ def passages(text: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     `text` holds the documents end to end, `starts` their offsets. No run leaves its document.
     """
     first, count, keys = [], [], []
-    slices = np.append(np.flatnonzero(np.append(True, np.diff(starts[:-1] >> 22) > 0)), len(starts) - 1)
+    slices = np.append(np.flatnonzero(np.append(True, np.diff(starts[:-1] >> 21) > 0)), len(starts) - 1)
     for low, high in zip(slices, slices[1:]):
         begin = starts[low]
         part = text[begin:starts[high]]
