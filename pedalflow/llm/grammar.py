@@ -73,8 +73,10 @@ def _encode_words(words: list[str], plain: np.ndarray, vocabulary: str) -> tuple
         for i, stop in zip(few.tolist(), cuts):
             parts[i] = data[start:stop]
             start = stop
-    for i, found in zip(alone, source.encode_batch_fast([words[i] for i in alone], add_special_tokens=False)):
-        parts[i] = np.array(found.ids, np.uint16).tobytes()
+    for start in range(0, len(alone), 5_000):
+        few = alone[start:start + 5_000]
+        for i, found in zip(few, source.encode_batch_fast([words[i] for i in few], add_special_tokens=False)):
+            parts[i] = np.array(found.ids, np.uint16).tobytes()
     if len(known) < KNOWN_WORDS:
         known.update((words[i], parts[i]) for i in np.flatnonzero(new).tolist())
     return np.frombuffer(b"".join(parts), np.uint16), offsets_of(np.fromiter(map(len, parts), np.int64, len(parts)) // 2)
@@ -201,10 +203,17 @@ def write_token_files(docs: DataFrame, vocabulary: str) -> str:
     return folder
 
 
-def read_token_files(spark: SparkSession, folder: str, doc_id: int | None = None) -> DataFrame:
+def _checksums(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """crc32 of each document's ids as little-endian unsigned 32-bit integers."""
+    cuts = offsets.tolist()
+    return pa.array([zlib.crc32(ids[a:b].astype("<u4")) for a, b in zip(cuts, cuts[1:])], pa.int64())
+
+
+def read_token_files(spark: SparkSession, folder: str, doc_id: int | None = None, checksum: bool = False) -> DataFrame:
     """Documents of a folder of shards: doc_id, start (ids before it), n_tokens, ids.
 
-    With `doc_id`, only shards that can hold it are read and only its own symbols are expanded.
+    With `doc_id`, only shards that can hold it are read and only its own symbols are expanded. With `checksum`,
+    the crc32 of the ids (`ids_crc32`) stands in their place, so that the ids never leave the task that reads them.
     """
     shards = spark.read.schema(SHARD_SCHEMA).parquet(folder)
     # One row per shard, of millions of ids each.
@@ -224,20 +233,12 @@ def read_token_files(spark: SparkSession, folder: str, doc_id: int | None = None
                     chosen = np.array([i for i, d in enumerate(doc_ids) if d == doc_id], np.int64)
                     symbols = take_rows(symbols, cuts, chosen)[0]
                 ids = expand(symbols, rules, spans.astype(np.int64), first)
+                offsets = offsets_of(sizes[chosen])
+                last = (_checksums(ids, offsets) if checksum
+                        else pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.astype(np.int32))))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([doc_ids[i] for i in chosen], pa.int64()), pa.array(starts[chosen]), pa.array(sizes[chosen]),
-                    pa.ListArray.from_arrays(pa.array(offsets_of(sizes[chosen]), pa.int32()), pa.array(ids.astype(np.int32)))],
-                    names=["doc_id", "start", "n_tokens", "ids"])
-
-    return shards.join(before, ["part", "number"]).mapInArrow(documents, "doc_id bigint, start bigint, n_tokens bigint, ids array<int>")
-
-
-def with_checksum(tokens: DataFrame) -> DataFrame:
-    """Replace `ids` by their crc32 as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf("bigint")
-    def checksum(ids: pa.Array) -> pa.Array:
-        values, cuts = ids.flatten().to_numpy().astype("<u4"), (ids.offsets.to_numpy() - ids.offsets[0].as_py()).tolist()
-        return pa.array([zlib.crc32(values[a:b]) for a, b in zip(cuts, cuts[1:])], pa.int64())
+                    pa.array([doc_ids[i] for i in chosen], pa.int64()), pa.array(starts[chosen]), pa.array(sizes[chosen]), last],
+                    names=["doc_id", "start", "n_tokens", name])
 
-    return tokens.select("doc_id", "start", "n_tokens", checksum("ids").alias("ids_crc32"))
+    name, kind = ("ids_crc32", "bigint") if checksum else ("ids", "array<int>")
+    return shards.join(before, ["part", "number"]).mapInArrow(documents, f"doc_id bigint, start bigint, n_tokens bigint, {name} {kind}")

@@ -28,7 +28,7 @@ def token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, read them back and check each document's ids."""
     docs = read_table(spark, data_dir, "documents")
     folder = grammar.write_token_files(docs, grammar.read_vocabulary())
-    return grammar.with_checksum(grammar.read_token_files(spark, folder))
+    return grammar.read_token_files(spark, folder, checksum=True)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
