@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalflow import schemas
@@ -13,9 +13,10 @@ def survey_completeness(lake: DataFrame) -> DataFrame:
     """Distinct quarter-hour slots of 06:00-22:00 present per site, wave, round and direction."""
     keys = ["programme", "site_id", "wave", "round", "direction"]
     rows = lake.filter((F.col("time_s") >= schemas.DAY_START_S) & (F.col("time_s") < schemas.DAY_END_S))
-    # Distinct slots via a grouped distinct: partial aggregation removes repeats per task.
-    slots = rows.select(*keys, F.floor(F.col("time_s") / schemas.SLOT_S).alias("slot")).distinct()
-    return (slots.groupBy(*keys).agg(F.count(F.lit(1)).alias("slots"))
+    # The day's 64 slots are the bits of one long, so a single aggregation finds the distinct ones.
+    slot = F.floor((F.col("time_s") - schemas.DAY_START_S) / schemas.SLOT_S).cast("int")
+    seen = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), slot))
+    return (rows.groupBy(*keys).agg(F.bit_count(seen).cast("bigint").alias("slots"))
             .withColumn("completeness", F.col("slots") / F.lit(float(schemas.DAY_SLOTS))))
 
 
@@ -38,12 +39,15 @@ def unknown_site_codes(dims: DataFrame, locations: DataFrame) -> DataFrame:
 
 def wave_catalog(lake: DataFrame) -> DataFrame:
     """Every wave text as written per programme, with parsed year and season, size and dates."""
-    per_wave = lake.groupBy("programme", "wave").agg(
-        F.count(F.lit(1)).alias("rows"),
+    # Distinct counts repeat their input for each counted column, so rows are summed up per file and site first.
+    per_site = lake.groupBy("programme", "wave", "source_file", "site_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    per_wave = per_site.groupBy("programme", "wave").agg(
+        F.sum("rows").alias("rows"),
         F.count_distinct("source_file").alias("files"),
         F.count_distinct("site_id").alias("sites"),
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"))
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"))
     return per_wave.select("programme", "wave", wave_year("wave").alias("year"), wave_season("wave").alias("season"),
                            "rows", "files", "sites", "first_date", "last_date")
 
@@ -117,7 +121,3 @@ def assert_data_tests(results: DataFrame) -> DataFrame:
     if failed:
         raise DataTestFailure(", ".join(f"{r['test']}: {r['failures']} failing rows" for r in failed))
     return results
-
-
-def empty_frame(spark: SparkSession, ddl: str) -> DataFrame:
-    return spark.createDataFrame([], ddl)
