@@ -1,7 +1,9 @@
 """Removal of passages that an earlier document holds already, found with sorted suffixes.
 
 Every 50-byte string of a text is filed under the smallest hash among its 32-byte parts, so equal
-strings meet wherever they occur. Keys that only one document has are dropped first. Passages that are
+strings meet wherever they occur. Keys that only one document has are dropped first. Keys with very many
+passages, as at the ends of boilerplate, are given up: their strings are filed one by one under a hash of all
+50 bytes, so no key gathers more than a bounded number of different passages. Passages that are
 equal as a whole are merged, and the different ones under the same keys are sorted by all their
 suffixes at once: column by column from the right, each round puts one more byte of every passage in front of its last suffix and finds the new
 suffix's place through the Burrows-Wheeler transform built so far. Neighbours in the finished order
@@ -14,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +26,8 @@ LENGTH = 50
 PART = 32
 #: Strings in one passage at most, and bytes of text that a task handles at a time.
 PASSAGE, SHARD_BYTES = 64, 6 << 20
+#: Passages that may be filed under one key; the strings of those under a fuller key are filed one by one.
+KEY_PASSAGES = 10_000
 NO_ID = np.iinfo(np.int64).max
 FACTOR = 0x9E3779B97F4A7C15
 
@@ -33,8 +38,11 @@ def _part_hashes(text: np.ndarray) -> np.ndarray:
     while size < PART:
         found = found[:-size] * np.uint64(pow(FACTOR, size, 1 << 64)) + found[size:]
         size *= 2
-    found ^= found >> np.uint64(29)
-    found *= np.uint64(0xBF58476D1CE4E5B9)
+    return _mixed(found)
+
+
+def _mixed(found: np.ndarray) -> np.ndarray:
+    found = (found ^ found >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
     return found ^ found >> np.uint64(32)
 
 
@@ -74,7 +82,7 @@ def passages(text: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def distinct(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Different passages of a text: where each occurs first, and each passage's number among them."""
-    width = PASSAGE + LENGTH - 1
+    width = int(sizes.max(initial=0))
     rows = np.zeros((len(starts), width + 1), np.uint8)
     rows[:, width] = sizes
     for column in range(width):
@@ -84,6 +92,17 @@ def distinct(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[n
     return first, number
 
 
+def single_strings(text: np.ndarray, offsets: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The 50-byte strings of some passages: each one's passage, its number among the different ones, those one after another, their hashes."""
+    counts = np.diff(offsets)[rows] - LENGTH + 1
+    owner = np.repeat(rows, counts)
+    start = np.arange(len(owner)) + np.repeat(offsets[rows] - offsets_of(counts)[:-1], counts)
+    kept, number = distinct(text, start, np.full(len(start), LENGTH))
+    letters = text[start[kept, None] + np.arange(LENGTH)]
+    ends = [_part_hashes(part.ravel())[::PART] for part in (letters[:, :PART], letters[:, -PART:])] if len(kept) else [np.empty(0, np.uint64)] * 2
+    return owner, number, letters.ravel(), _mixed(ends[0] * np.uint64(FACTOR) + ends[1])
+
+
 def sorted_suffixes(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All suffixes of the passages in order, as passage numbers and suffix lengths.
 
@@ -131,6 +150,11 @@ def first_holders(text: np.ndarray, offsets: np.ndarray, docs: np.ndarray) -> np
     return found
 
 
+def _in_buckets(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket and half of the hash: as buckets are equally large, few keys of one bucket share that half."""
+    return keys % np.uint64(buckets) << np.uint64(32) | keys >> np.uint64(32)
+
+
 class _Shard:
     """The documents of a shard by ascending id, end to end, and their passages."""
 
@@ -142,8 +166,7 @@ class _Shard:
         self.text = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[self.starts[0]:self.starts[-1]]
         self.starts -= self.starts[0]
         self.first, self.count, keys = passages(self.text, self.starts)
-        # The bucket and half of the hash: as buckets are equally large, few keys of one bucket share that half.
-        self.keys = keys % np.uint64(buckets) << np.uint64(32) | keys >> np.uint64(32)
+        self.keys = _in_buckets(keys, buckets)
         self.doc = self.docs[np.searchsorted(self.starts, self.first, side="right") - 1]
 
     def shared(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -171,64 +194,90 @@ def _joined(column: pa.ChunkedArray, kind) -> np.ndarray:
     return np.concatenate([*_unpacked(column, kind), np.empty(0, kind)])
 
 
-def _bucket_keys(rows: pa.Table) -> np.ndarray:
+def _bucket_keys(rows: pa.Table, column: str = "keys") -> np.ndarray:
     """Keys that were sent without their bucket, which is the upper half."""
-    parts = [np.uint64(bucket) << np.uint64(32) | keys for bucket, keys in zip(rows["bucket"].to_pylist(), _unpacked(rows["keys"], np.uint32))]
+    parts = [np.uint64(bucket) << np.uint64(32) | keys for bucket, keys in zip(rows["bucket"].to_pylist(), _unpacked(rows[column], np.uint32))]
     return np.concatenate([*parts, np.empty(0, np.uint64)])
 
 
-def _by_bucket(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+def _by_bucket(keys: np.ndarray, rows: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray]]:
+    """Rows of each bucket, among all or the given ones."""
     bucket = (keys >> np.uint64(32)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
+    order = np.argsort(bucket, kind="stable") if rows is None else rows[np.argsort(bucket[rows], kind="stable")]
     for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(order) else []:
         yield int(bucket[part[0]]), part
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
-    """One row per document: doc_id, n_bytes, kept (binary) and the removed spans (start, stop in bytes).
-
-    A byte goes if it lies in a 50-byte string that also starts in a document with a smaller doc_id. NULL texts
-    count as empty. Documents that share a doc_id remove nothing from each other; those without one count as the last.
-    """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    n = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n = int(n // SHARD_BYTES) + 1
-    docs = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(n)).cast("int").alias("shard"), "doc_id",
-                       F.coalesce("doc_id", F.lit(int(NO_ID))).alias("doc"), F.xxhash64("text").alias("row"), "text")
+def filed_passages(docs: DataFrame, n: int) -> DataFrame:
+    """Passages that several documents may hold, by bucket and shard, from rows (shard, doc_id, doc, row, text)."""
+    most = KEY_PASSAGES
 
     def keys_of(key: tuple, rows: pa.Table) -> pa.Table:
-        """The shard's keys by bucket, and which of them two of its documents have."""
+        """The shard's keys by bucket, which of them two of its documents have, and their passages."""
         shard = _Shard(rows, n)
         order = np.lexsort((shard.doc, shard.keys))
         keys, doc = shard.keys[order], shard.doc[order]
         starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.empty(0, np.int64)
         ends = np.append(starts[1:], len(keys))[:len(starts)] - 1
         keys, twice = keys[starts], doc[starts] != doc[ends]
-        out = [(b, key[0].as_py(), _packed(keys[part], np.uint32), _packed(twice[part])) for b, part in _by_bucket(keys)]
-        return pa.table([list(c) for c in zip(*out)] or [[]] * 4, schema=pa.schema([("bucket", pa.int32()), ("shard", pa.int32()), ("keys", pa.binary()), ("twice", pa.binary())]))
+        uses = ends - starts + 1
+        out = [(b, key[0].as_py(), _packed(keys[part], np.uint32), _packed(twice[part]), _packed(uses[part], np.uint32)) for b, part in _by_bucket(keys)]
+        return pa.table([list(c) for c in zip(*out)] or [[]] * 5, schema=pa.schema(
+            [("bucket", pa.int32()), ("shard", pa.int32())] + [(c, pa.binary()) for c in ("keys", "twice", "uses")]))
 
     def shared_keys(rows: pa.Table) -> pa.Table:
-        """For each shard, the keys of a bucket that another document has, too."""
+        """For each shard, the keys of a bucket that another document has, too, and which of them are too full."""
         parts = _unpacked(rows["keys"], np.uint32)
         every, number = np.unique(np.concatenate(parts), return_inverse=True)
         often = np.bincount(number) > 1
         often[number[_joined(rows["twice"], bool)]] = True
-        keys = [_packed(part[often[np.searchsorted(every, part)]]) for part in parts]
-        return pa.table({"bucket": rows["bucket"], "shard": rows["shard"], "keys": pa.array(keys, pa.binary())})
+        full = often & (np.bincount(number, _joined(rows["uses"], np.uint32)) > most)
+        keys, fuller = ([_packed(part[some[np.searchsorted(every, part)]]) for part in parts] for some in (often, full))
+        return pa.table({"bucket": rows["bucket"], "shard": rows["shard"], "keys": pa.array(keys, pa.binary()), "full": pa.array(fuller, pa.binary())})
 
     def shared_passages(key: tuple, rows: pa.Table, keys: pa.Table) -> pa.Table:
-        """The shard's passages under shared keys, by bucket, each distinct one once with its first document."""
+        """The shard's passages under shared keys, by bucket, each distinct one once with its first document.
+
+        Rows with `full` hold single strings instead; the first of them names the keys that these had.
+        """
         shard, out = _Shard(rows, n), []
         at, number, letters, offsets = shard.shared(_bucket_keys(keys))
         doc, own = np.full(len(offsets) - 1, NO_ID), np.zeros(len(offsets) - 1, np.uint64)
         np.minimum.at(doc, number, shard.doc[at])
         own[number] = shard.keys[at]
-        for bucket, part in _by_bucket(own):
+        full = _bucket_keys(keys, "full")
+        single = np.isin(own, full)
+        for bucket, part in _by_bucket(own, np.flatnonzero(~single)):
             text, sizes = take_rows(letters, offsets, part)
             out.append((bucket, key[0].as_py(), _packed(part, np.int32), _packed(own[part], np.uint32),
-                        _packed(doc[part]), _packed(sizes, np.uint8), _packed(text)))
-        return pa.table([list(c) for c in zip(*out)] or [[]] * 7, schema=pa.schema(
-            [("bucket", pa.int32()), ("shard", pa.int32())] + [(c, pa.binary()) for c in ("number", "keys", "doc", "sizes", "text")]))
+                        _packed(doc[part]), _packed(sizes, np.uint8), _packed(text), None))
+        owner, number, letters, hashes = single_strings(letters, offsets, np.flatnonzero(single))
+        first, own = np.full(len(hashes), NO_ID), _in_buckets(hashes, n)
+        np.minimum.at(first, number, doc[owner])
+        for bucket, part in _by_bucket(own):
+            out.append((bucket, key[0].as_py(), _packed(part, np.int32), _packed(own[part], np.uint32), _packed(first[part]),
+                        _packed(np.full(len(part), LENGTH), np.uint8), _packed(letters.reshape(-1, LENGTH)[part]), _packed(full)))
+            full = full[:0]
+        return pa.table([list(c) for c in zip(*out)] or [[]] * 8, schema=pa.schema(
+            [("bucket", pa.int32()), ("shard", pa.int32())] + [(c, pa.binary()) for c in ("number", "keys", "doc", "sizes", "text", "full")]))
+
+    keys = docs.groupBy("shard").applyInArrow(keys_of, "bucket int, shard int, keys binary, twice binary, uses binary")
+    keys = keys.groupBy("bucket").applyInArrow(shared_keys, "bucket int, shard int, keys binary, full binary")
+    return docs.groupBy("shard").cogroup(keys.groupBy("shard")).applyInArrow(
+        shared_passages, "bucket int, shard int, number binary, keys binary, doc binary, sizes binary, text binary, full binary")
+
+
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """One row per document: doc_id, n_bytes, kept (binary) and the removed spans (start, stop in bytes).
+
+    A byte goes if it lies in a 50-byte string that also starts in a document with a smaller doc_id. NULL texts
+    count as empty. Documents that share a doc_id remove nothing from each other; those without one count as the last.
+    """
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    n = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n = int(n // SHARD_BYTES) + 1
+    docs = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(n)).cast("int").alias("shard"), "doc_id",
+                       F.coalesce("doc_id", F.lit(int(NO_ID))).alias("doc"), F.xxhash64("text").alias("row"), "text")
 
     def holders(rows: pa.Table) -> pa.Table:
         """For each passage of a bucket, runs of strings with the same first holder: their number and that id."""
@@ -258,13 +307,24 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             out["runs"].append(_packed(np.diff(per_passage[a:b + 1]), np.uint8))
             out["length"].append(_packed(run[part], np.uint8))
             out["first"].append(_packed(least[at[part]]))
-        return pa.table({"bucket": rows["bucket"], "shard": rows["shard"], "number": rows["number"], "keys": rows["keys"]} | {c: pa.array(v, pa.binary()) for c, v in out.items()})
+        return pa.table({"bucket": rows["bucket"], "shard": rows["shard"], "number": rows["number"], "keys": rows["keys"], "full": rows["full"]} | {c: pa.array(v, pa.binary()) for c, v in out.items()})
 
     def kept(key: tuple, rows: pa.Table, found: pa.Table) -> pa.Table:
         shard = _Shard(rows, n)
+        strings, found = found.filter(pc.is_valid(found["full"])), found.filter(pc.is_null(found["full"]))
         data = {c: _joined(found[c], kind) for c, kind in
                 (("number", np.int32), ("runs", np.uint8), ("length", np.uint8), ("first", np.int64))}
-        at, number, _, _ = shard.shared(_bucket_keys(found))
+        full = _joined(strings["full"], np.uint64)
+        at, number, letters, offsets = shard.shared(np.append(_bucket_keys(found), full))
+        # Passages that were filed string by string get a run for each string.
+        own = np.zeros(len(offsets) - 1, np.uint64)
+        own[number] = shard.keys[at]
+        single = np.flatnonzero(np.isin(own, full))
+        owner, which, _, hashes = single_strings(letters, offsets, single)
+        first = np.empty(len(hashes), np.int64)
+        first[_joined(strings["number"], np.int32)] = _joined(strings["first"], np.int64)
+        for column, more in (("number", single), ("runs", np.diff(offsets)[single] - LENGTH + 1), ("length", np.ones(len(owner), np.uint8)), ("first", first[which])):
+            data[column] = np.append(data[column], more)
         row = np.empty(len(data["number"]), np.int64)
         row[data["number"]] = np.arange(len(row))
         runs = offsets_of(data["runs"])
@@ -291,11 +351,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         texts = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(left.astype(np.int32).tobytes()), pa.py_buffer(shard.text[~removed].tobytes())])
         return pa.table({"doc_id": shard.ids, "n_bytes": np.diff(shard.starts), "kept": texts, "removed": spans})
 
-    keys = docs.groupBy("shard").applyInArrow(keys_of, "bucket int, shard int, keys binary, twice binary")
-    keys = keys.groupBy("bucket").applyInArrow(shared_keys, "bucket int, shard int, keys binary")
-    found = docs.groupBy("shard").cogroup(keys.groupBy("shard")).applyInArrow(
-        shared_passages, "bucket int, shard int, number binary, keys binary, doc binary, sizes binary, text binary")
-    found = found.groupBy("bucket").applyInArrow(holders, "bucket int, shard int, number binary, keys binary, runs binary, length binary, first binary")
+    found = filed_passages(docs, n)
+    found = found.groupBy("bucket").applyInArrow(holders, "bucket int, shard int, number binary, keys binary, full binary, runs binary, length binary, first binary")
     return docs.groupBy("shard").cogroup(found.groupBy("shard")).applyInArrow(
         kept, "doc_id bigint, n_bytes bigint, kept binary, removed array<struct<start: bigint, stop: bigint>>")
 
