@@ -3,7 +3,8 @@
 The tree is fitted to a bounded sample and every vector is filed under the leaf it descends to.
 A query visits leaves best bin first: the nearest node seen so far is opened next. How many
 leaves a query visits is calibrated: some queries are answered exactly, and the number grows until
-the leaves visited would hold enough of their true neighbours.
+the leaves visited would hold enough of their true neighbours. A query whose leaves are small visits
+more of them, until they hold as many other vectors as it asks for.
 """
 
 from __future__ import annotations
@@ -52,13 +53,14 @@ class ClusterTree:
             open_nodes += [(child, members[nearest == i]) for i, child in enumerate(self.children[node].tolist())]
         return found
 
-    def visit(self, query: np.ndarray, leaves: int) -> list[int]:
-        """The first leaves that a best-bin-first search opens."""
-        queue, found = [(0.0, 0)], []
-        while queue and len(found) < leaves:
+    def visit(self, query: np.ndarray, leaves: int, sizes: list[int], least: int) -> list[int]:
+        """The first leaves that a best-bin-first search opens: `leaves` of them, and more until they hold `least` vectors."""
+        queue, found, held = [(0.0, 0)], [], 0
+        while queue and (len(found) < leaves or held < least):
             node = heappop(queue)[1]
             if self.leaf[node] >= 0:
                 found.append(self.leaf[node])
+                held += sizes[self.leaf[node]]
                 continue
             for distance, child in zip(_distances(query[None], self.centres[self.children[node]])[0].tolist(),
                                        self.children[node].tolist()):
@@ -105,10 +107,10 @@ def _leaf_of(vector: Column, tree: ClusterTree) -> Column:
     return file(vector)
 
 
-def _leaves_of(vector: Column, tree: ClusterTree, leaves: int) -> Column:
+def _leaves_of(vector: Column, tree: ClusterTree, leaves: int, sizes: list[int], least: int) -> Column:
     @F.arrow_udf("array<int>")
     def visit(batch: pa.Array) -> pa.Array:
-        return pa.array([tree.visit(q, leaves) for q in matrix(batch)] if len(batch) else [], pa.list_(pa.int32()))
+        return pa.array([tree.visit(q, leaves, sizes, least) for q in matrix(batch)] if len(batch) else [], pa.list_(pa.int32()))
 
     return visit(vector)
 
@@ -137,10 +139,10 @@ def _nearest(k: int):
     return search
 
 
-def _answer(queries: DataFrame, filed: DataFrame, tree: ClusterTree, leaves: int, k: int) -> DataFrame:
+def _answer(queries: DataFrame, filed: DataFrame, tree: ClusterTree, leaves: int, sizes: list[int], k: int) -> DataFrame:
     """The k nearest vectors in the leaves that each query visits: (query_id, vec_id, score, leaf, rank)."""
     spread = F.pmod(F.xxhash64("id"), F.lit(1 << 20))
-    asked = (queries.withColumn("leaf", F.explode(_leaves_of(F.col("vector"), tree, leaves)))
+    asked = (queries.withColumn("leaf", F.explode(_leaves_of(F.col("vector"), tree, leaves, sizes, k + 1)))  # the query itself is one
              .groupBy("leaf", F.pmod(spread, "query_parts").alias("part"))
              .agg(F.collect_list(F.struct("id", "vector")).alias("queries")))
     blocks = (filed.groupBy("leaf", F.pmod(spread, "parts").alias("block"))
@@ -167,17 +169,18 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10) -> Data
     filed = cut_lineage(rows.where(F.size("vector") == len(sample[0])).dropDuplicates(["id"])
                         .withColumn("leaf", _leaf_of(F.col("vector"), tree)))
     # One number per leaf; the sample's size bounds the leaves.
-    sizes = dict(filed.groupBy("leaf").count().collect())
-    parts = F.lit([-(-sizes.get(leaf, 1) // BLOCK) for leaf in range(tree.n_leaves)])
+    counted = dict(filed.groupBy("leaf").count().collect())
+    sizes = [counted.get(leaf, 0) for leaf in range(tree.n_leaves)]
+    parts = F.lit([max(1, -(-size // BLOCK)) for size in sizes])
     filed = filed.withColumn("parts", F.element_at(parts, F.col("leaf") + 1))
     asked = filed.where("asked").select("id", "vector")
     query_parts = F.lit(max(1, -(-asked.count() // QUERY_BLOCK)))
     asked = asked.select("id", "vector", query_parts.alias("query_parts"))
 
     some = asked.orderBy(F.xxhash64("id", F.lit(1))).limit(CALIBRATION_QUERIES)
-    order = {row.id: tree.visit(np.array(row.vector, np.float64), tree.n_leaves) for row in some.collect()}
-    ranks = [order[row.query_id].index(row.leaf) + 1 for row in _answer(some, filed, tree, tree.n_leaves, k).collect()]
+    order = {row.id: tree.visit(np.array(row.vector, np.float64), tree.n_leaves, sizes, 0) for row in some.collect()}
+    ranks = [order[row.query_id].index(row.leaf) + 1 for row in _answer(some, filed, tree, tree.n_leaves, sizes, k).collect()]
     leaves = 1
     while ranks and np.mean(np.array(ranks) <= leaves) < RECALL:
         leaves += 1
-    return _answer(asked, filed, tree, leaves, k).select("query_id", "rank", "vec_id", "score")
+    return _answer(asked, filed, tree, leaves, sizes, k).select("query_id", "rank", "vec_id", "score")

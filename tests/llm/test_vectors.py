@@ -46,3 +46,11 @@ def test_nearest_neighbours(table):
         found, total = found + len({*mine} & {*want}), total + 10
     assert found / total >= 0.9
     assert neighbours.nearest_neighbours(df.limit(0), F.lit(True)).count() == 0
+
+
+def test_outliers_beside_a_large_group_of_copies_get_all_neighbours(spark):
+    draw = np.random.default_rng(7)
+    rows = [(i, [1.0] * 8) for i in range(2000)] + [(5000 + i, (100 * draw.standard_normal(8)).tolist()) for i in range(12)]
+    df = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    got = {r.query_id: r["count"] for r in neighbours.nearest_neighbours(df, F.lit(True)).groupBy("query_id").count().collect()}
+    assert got == {i: 10 for i, _ in rows}
