@@ -23,7 +23,7 @@ from pedalflow.sources.storage import stored
 
 MARK = "▁"
 UNKNOWN = "und"
-#: Rows of each language that the probabilities are learned from, about; all labelled rows if there are fewer.
+#: Different texts of each language that the probabilities are learned from, about; all labelled ones if there are fewer.
 LEARN_ROWS = 4_000
 PASSES = 3
 FLOOR = 1e-7
@@ -149,12 +149,14 @@ class LanguageModel:
 def learn_languages(labelled: DataFrame, lattice: Lattice, rows: int = LEARN_ROWS) -> LanguageModel:
     """Fit piece probabilities to rows (text, lang); rows without either are passed over.
 
-    About `rows` rows of each language are used, chosen by a hash of their text, so what one language
-    gathers in a task is bounded. No labelled rows give a model that knows no language.
+    Each text of a language counts once, however many copies it has. About `rows` texts of each language are
+    used, chosen by a hash, so what one language gathers in a task is bounded. No labelled rows give a model that knows no language.
     """
     labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
-    share = stored(labelled.groupBy("lang").count().select("lang", (F.lit(float(rows)) / F.col("count")).alias("share")))
+    texts = labelled.select("lang", F.xxhash64("text").alias("hash")).distinct()
+    share = stored(texts.groupBy("lang").count().select("lang", (F.lit(float(rows)) / F.col("count")).alias("share")))
     chosen = labelled.join(share, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < F.col("share") * 1_000_003)
+    chosen = chosen.select("lang", "text").distinct()
     words = (chosen.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("word <> ''")
              .groupBy("lang", "word").count())
 
