@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalflow.llm import language, mixing, personal, pieces, simhash
-from pedalflow.sources.storage import shared_root
+from pedalflow.sources.storage import cut_lineage, shared_root, stored
 from pedalflow.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -26,9 +26,20 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    first = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*COLUMNS)
+    """Keep one document of each near-duplicate group: the one with the smallest id.
+
+    Documents without an id come last, so one of them stays only if its whole group has none. Of documents
+    that share an id, one text stays, and of rows with the same id and text, one row.
+    """
+    text = F.coalesce("text", F.lit(""))
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.md5(text).alias("digest"))
+    groups = simhash.linked(docs.select(row.alias("doc_id"), simhash.fingerprint(F.col("text")).alias("print")))
+    first = cut_lineage(groups.where("doc_id = component_id").groupBy("doc_id").count().select("doc_id.*", "count"))
+    docs = docs.select(*COLUMNS, row.alias("row")).select(*COLUMNS, "row.*")
+    keys = ["unnamed", "id", "digest"]
+    alone = docs.join(first.where("count = 1"), keys, "left_semi")
+    repeated = docs.join(stored(first.where("count > 1")), keys, "left_semi").dropDuplicates(keys)
+    return alone.union(repeated).select(*COLUMNS)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -120,7 +120,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
 
 
 def linked(prints: DataFrame) -> DataFrame:
-    """Add component_id to rows (doc_id, print)."""
+    """Add component_id to rows (doc_id, print); doc_id may be of any type that has an order."""
     prints = cut_lineage(prints)
     nodes = prints.groupBy("print").agg(F.min("doc_id").alias("doc"))
     postings = nodes.select(_posting_keys(TRIPLES).alias("key"), "print")
