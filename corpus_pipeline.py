@@ -50,8 +50,10 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat documents of small sources; every document stays at least once."""
-    return mixing.mixed(docs, mixing.mixing_plan(docs)).select(*COLUMNS)
+    """Repeat documents of small sources, in the mixture's order; every document stays at least once."""
+    mixed = mixing.mixed(docs, mixing.mixing_plan(docs))
+    # The hash orders a block's documents and spreads those without an id, which share one block.
+    return mixed.orderBy("epoch", "place", F.xxhash64("doc_id", "text")).select(*COLUMNS)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

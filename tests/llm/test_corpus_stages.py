@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from pedalflow.llm import mixing
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -16,3 +17,14 @@ def test_one_document_of_each_near_duplicate_group_stays(spark):
     rows = [(3, a), (2, a), (None, a), (None, b), (None, b), (None, c), (5, d), (5, d), (7, e), (7, "another text"), (None, None), (None, "")]
     got = corpus_pipeline.without_near_duplicates(spark, documents(spark, [(i, t, "s") for i, t in rows]), "").collect()
     assert sorted((r.doc_id or 0, r.text or "") for r in got) == sorted([(2, a), (0, b), (0, c), (5, d), (7, e), (7, "another text"), (0, "")])
+
+
+def test_mixed_documents_come_in_the_order_of_the_mixture(spark):
+    docs = documents(spark, [(i, f"text {i}", "big" if i % 10 else "small") for i in range(2000)])
+    got = [r.doc_id for r in corpus_pipeline.mixed_sources(spark, docs, "").collect()]
+    places = {}
+    for r in mixing.mixture(docs).collect():
+        places.setdefault(r.doc_id, []).append((r.epoch, r.place))
+    assert len(got) > len(places) == 2000
+    order = [sorted(places[i]).pop(got[:n].count(i)) for n, i in enumerate(got)]
+    assert order == sorted(order)
