@@ -1,7 +1,7 @@
 """Token-id files compressed by grammar: tokenise documents, write shards, read them back.
 
 A shard holds the ids of consecutive documents. Frequent pairs of neighbouring ids are replaced
-by new symbols, pass after pass (Re-Pair); the rules and the length that each symbol expands to are
+by new symbols, pass after pass (Re-Pair), until no pair is frequent or the symbols run out; the rules and the length that each symbol expands to are
 stored with the shard. No symbol spans two documents, so one document is decoded alone from
 its own part of the sequence.
 """
@@ -28,8 +28,8 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 END_ID = 2
 #: Ids in a shard, about: what one task holds in memory at a time.
 SHARD_IDS = 1 << 21
-#: Passes over a shard, new symbols of one pass, and how often a pair must occur to get one.
-PASSES, PASS_RULES, LEAST_USES = 6, 2_500, 16
+#: New symbols of one pass over a shard, and how often a pair must occur to get one.
+PASS_RULES, LEAST_USES = 2_500, 16
 #: Symbols whose pairs are counted in a pass, the most frequent ones.
 COMMON = 1 << 10
 #: Symbols are stored in two bytes.
@@ -104,7 +104,7 @@ def compress(ids: np.ndarray, offsets: np.ndarray, first_rule: int) -> tuple[np.
     symbols, rules = ids.astype(np.uint16), np.empty((0, 2), np.uint16)
     filled = np.diff(offsets) > 0
     ends = offsets[1:][filled] - 1  # no pair starts at the last symbol of a document
-    for _ in range(PASSES):
+    while first_rule + len(rules) < SYMBOLS:
         # A pair occurs no more often than its rarer symbol, so the most frequent pairs are made of frequent symbols.
         common = np.argsort(-np.bincount(symbols, minlength=SYMBOLS), kind="stable")[:COMMON - 1]
         rank = np.full(SYMBOLS, COMMON - 1)
