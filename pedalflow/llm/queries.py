@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalflow.llm import credentials, grammar, language, mixing, neighbours, personal, pieces, repeats, simhash, vectors
+from pedalflow.llm import (credentials, divergence, grammar, language, manifest, mixing, neighbours, personal, pieces, repeats,
+                            simhash, toxicity, vectors)
 from pedalflow.sources.tables import read_table
 
 
@@ -63,3 +64,18 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents mixed to temperature weights of their sources."""
     return mixing.mixture(read_table(spark, data_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from three fourths of the labelled ones."""
+    return toxicity.toxicity_report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Divergence between the sources of each language, and the terms typical of each source."""
+    return divergence.divergences(read_table(spark, data_dir, "documents"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proofs of all documents, checked against a copy with altered rows."""
+    return manifest.tamper_report(read_table(spark, data_dir, "documents"))
