@@ -78,17 +78,21 @@ def grid_size(zones: DataFrame, cells: int = GRID_CELLS) -> float:
     return max(side / cells, 1.0)
 
 
+def containing_zone(points: DataFrame, zones: DataFrame, cell_m: float | None = None) -> DataFrame:
+    """The columns of points (id, x, y, ...) and the alphabetically least zone around each; points in no zone are dropped."""
+    cell = grid_size(zones) if cell_m is None else cell_m
+    located = points.withColumn("cx", F.floor(F.col("x") / cell)).withColumn("cy", F.floor(F.col("y") / cell))
+    candidates = located.join(zone_cells(zones, cell), ["cx", "cy"])
+    inside = candidates.filter((F.col("state") == "inside") | F.expr(_odd_crossings("x", "y")))
+    return inside.groupBy(*points.columns).agg(F.min("zone").alias("zone"))
+
+
 def network_length_by_zone(segments: DataFrame, zones: DataFrame, cell_m: float | None = None) -> DataFrame:
     """Total segment length in metres per zone and road class (NULL class is a group)."""
-    cell = grid_size(zones) if cell_m is None else cell_m
-    cells = zone_cells(zones, cell)
     mids = segments.select(
         "segment_id", "road_class",
         F.hypot(F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1")).alias("length"),
-        ((F.col("x1") + F.col("x2")) / 2.0).alias("mx"),
-        ((F.col("y1") + F.col("y2")) / 2.0).alias("my"))
-    located = mids.withColumn("cx", F.floor(F.col("mx") / cell)).withColumn("cy", F.floor(F.col("my") / cell))
-    candidates = located.join(cells, ["cx", "cy"])
-    inside = candidates.filter((F.col("state") == "inside") | F.expr(_odd_crossings("mx", "my")))
-    per_segment = inside.groupBy("segment_id", "road_class", "length").agg(F.min("zone").alias("zone_min"))
+        ((F.col("x1") + F.col("x2")) / 2.0).alias("x"),
+        ((F.col("y1") + F.col("y2")) / 2.0).alias("y"))
+    per_segment = containing_zone(mids, zones, cell_m).withColumnRenamed("zone", "zone_min")
     return per_segment.groupBy("zone_min", "road_class").agg(F.sum("length").alias("length"))

@@ -7,7 +7,7 @@ site id), so joins and windows only ever see aggregated rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalflow.functions import pct_change, round2, safe_ratio, wave_season, wave_year
@@ -121,6 +121,34 @@ def before_after(flows: DataFrame, openings: DataFrame) -> DataFrame:
     return per_site.withColumn("pct_change", pct_change(F.col("after_flow"), F.col("before_flow")))
 
 
+def scheme_impact(rows: DataFrame, openings: DataFrame) -> DataFrame:
+    """Change of traffic since each scheme opened, per mode, beside the change at sites without any scheme.
+
+    Sites are measured by their mean count per year. A site's change is its mean after the opening year began less its mean
+    before, and the control sites are split at the same year; sites without flows on both sides are left out.
+    """
+    counted = weekday_window(rows).where("site_id is not null and mode is not null and count is not null")
+    flows = (counted.withColumn("year", wave_year("wave")).where("year is not null")
+             .groupBy("site_id", "mode", "year").agg(F.avg("count").alias("flow")))
+    opened = openings.where("opened_on is not null").groupBy("scheme", "site_id").agg(F.year(F.min("opened_on")).alias("opened"))
+
+    def change(value: str, n: Column) -> Column:
+        """Mean after less mean before, from sums of a value and their numbers; NULL if a side has none."""
+        after = F.col("year") >= F.col("opened")
+        return (F.sum(F.when(after, F.col(value))) / F.sum(F.when(after, n))) - (F.sum(F.when(~after, F.col(value))) / F.sum(F.when(~after, n)))
+
+    sites = opened.join(flows, "site_id").groupBy("scheme", "site_id", "mode", "opened").agg(change("flow", F.lit(1)).alias("change"))
+    # Control sites are summed up per year first, so that each opening year meets one row for each year and mode.
+    control = (flows.join(openings.select("site_id"), "site_id", "left_anti").groupBy("mode", "year")
+               .agg(F.sum("flow").alias("flow"), F.count("*").alias("n")))
+    asked = sites.select("mode", "opened").distinct()
+    control = control.join(asked, "mode").groupBy("mode", "opened").agg(change("flow", F.col("n")).alias("control"))
+    both = sites.join(control, ["mode", "opened"]).where("change is not null and control is not null")
+    return both.groupBy("scheme", "mode").agg(
+        F.count("*").alias("sites"), F.avg("change").alias("change"), F.avg("control").alias("control_change"),
+        (F.avg("change") - F.avg("control")).alias("net_change"))
+
+
 def _site_partials(facts: DataFrame, key_cols: list, value) -> DataFrame:
     """Sum and row count of `value` per programme, site and extra keys."""
     return (facts.groupBy("programme", "site_id", *key_cols)

@@ -40,6 +40,13 @@ def _expand(group_flows: DataFrame, lengths: DataFrame) -> DataFrame:
             .select(*VOLUME_COLUMNS))
 
 
+def _site_means(fact: DataFrame, locations: DataFrame) -> DataFrame:
+    """Mean weekday count per site and wave (every time of day, pedestrians excluded), with the site's stratum."""
+    rows = fact.filter((F.col("day") == "Weekday") & (F.col("mode") != schemas.PEDESTRIANS))
+    site_means = rows.groupBy("site_id", "wave").agg(F.avg("count").alias("site_mean"))
+    return site_means.join(locations.select("site_id", "functional_area", "road_type"), "site_id", "left")
+
+
 def cycle_km_volume(fact: DataFrame, locations: DataFrame, lengths: DataFrame) -> DataFrame:
     """Stratified expansion: per wave and stratum, the unweighted mean of site mean counts
     (weekday rows, every time of day, pedestrians excluded) times the stratum's network km.
@@ -47,10 +54,7 @@ def cycle_km_volume(fact: DataFrame, locations: DataFrame, lengths: DataFrame) -
     Site means are taken per site and wave before the site attributes are
     joined, since the attributes are a function of the site id.
     """
-    rows = fact.filter((F.col("day") == "Weekday") & (F.col("mode") != schemas.PEDESTRIANS))
-    site_means = rows.groupBy("site_id", "wave").agg(F.avg("count").alias("site_mean"))
-    attrs = locations.select("site_id", "functional_area", "road_type")
-    strata = (site_means.join(attrs, "site_id", "left")
+    strata = (_site_means(fact, locations)
               .groupBy("wave", "functional_area", "road_type")
               .agg(F.avg("site_mean").alias("group_avg_flow")))
     return _expand(strata, lengths)
@@ -65,6 +69,29 @@ def cycle_km_volume_daily(flows: DataFrame, lengths: DataFrame) -> DataFrame:
     return _expand(strata, lengths)
 
 
+def volume_confidence(fact: DataFrame, locations: DataFrame, lengths: DataFrame) -> DataFrame:
+    """Sampling error of the stratified cycle-km, and the share of the network in sampled strata, per wave.
+
+    One row per functional area and one for the whole city (NULL area). A stratum's error comes from the variance of
+    its site means; a stratum with a single site takes the variance of all the wave's sites.
+    """
+    km = lengths.select("functional_area", "road_type", (F.col("length") / 1000.0).alias("km"))
+    sites = _site_means(fact, locations).join(km, ["functional_area", "road_type"])
+    strata = sites.groupBy("wave", "functional_area", "road_type", "km").agg(
+        F.count("*").alias("n"), F.avg("site_mean").alias("mean"), F.var_samp("site_mean").alias("own"))
+    waves = sites.groupBy(F.col("wave").alias("of_wave")).agg(F.var_samp("site_mean").alias("all"))
+    variance = F.col("km") * F.col("km") * F.when(F.col("n") > 1, F.col("own")).otherwise(F.col("all")) / F.col("n")
+    parts = strata.join(waves, F.col("wave").eqNullSafe(F.col("of_wave"))).withColumn("variance", variance)
+    totals = parts.rollup("wave", "functional_area").agg(
+        F.sum(F.col("mean") * F.col("km")).alias("cycle_km"), F.sum("km").alias("sampled_km"),
+        F.when(F.count("variance") == F.count("*"), F.sqrt(F.sum("variance"))).alias("std_error"), F.grouping_id().alias("level"))
+    network = km.rollup(F.col("functional_area").alias("of_area")).agg(F.sum("km").alias("network_km"))
+    margin = F.col("std_error") * 1.96
+    return totals.where("level < 2").join(network, F.col("functional_area").eqNullSafe(F.col("of_area"))).select(
+        "wave", "functional_area", "cycle_km", "std_error", (F.col("cycle_km") - margin).alias("low_95"), (F.col("cycle_km") + margin).alias("high_95"),
+        safe_ratio(F.col("sampled_km"), F.col("network_km")).alias("sampled_share"))
+
+
 def cycle_km_intensity(volume: DataFrame) -> DataFrame:
     """Cycle-km per network km per functional area, summed over waves and road types."""
     totals = volume.groupBy("functional_area").agg(

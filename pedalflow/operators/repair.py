@@ -29,7 +29,7 @@ Spark plan, built to work on any file size:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalflow import schemas
@@ -52,7 +52,14 @@ PARSED_COLUMNS = ["source_file", "line_no", *schemas.COUNT_COLUMNS]
 _ELEM = "struct<line_no: bigint, text: string, n_lines: int, reason: string>"
 _NULL_S = "CAST(NULL AS STRING)"
 _NULL_L = "CAST(NULL AS BIGINT)"
-_INCOMPLETE = "'incomplete_record'"
+INCOMPLETE = "incomplete_record"
+
+
+def _quoted(text: str) -> str:
+    return f"'{text}'"
+
+
+_INCOMPLETE = _quoted(INCOMPLETE)
 
 
 def _state(buf: str, commas: str, first: str, n: str, out: str) -> str:
@@ -64,7 +71,7 @@ def _emit(out: str, line_no: str, text: str, n: str, reason: str) -> str:
             f"'n_lines', {n}, 'reason', {reason}))")
 
 
-def _fold_expression(full_commas: int) -> str:
+def _fold_expression(full_commas: int, unfinished: str) -> str:
     """SQL fold of one run of fragments (sorted by line) plus its closing full line."""
     empty = _state(_NULL_S, "0", _NULL_L, "0", f"CAST(array() AS array<{_ELEM}>)")
     reset = (_NULL_S, "0", _NULL_L, "0")
@@ -87,7 +94,7 @@ def _fold_expression(full_commas: int) -> str:
       ELSE {_state(merged, 'acc.bc + e.commas', 'acc.bl', 'acc.bn + 1', 'acc.out')}
     END"""
     finish = (f"CASE WHEN acc.buf IS NULL THEN acc.out "
-              f"ELSE {_emit('acc.out', 'acc.bl', 'acc.buf', 'acc.bn', _INCOMPLETE)} END")
+              f"ELSE {_emit('acc.out', 'acc.bl', 'acc.buf', 'acc.bn', _quoted(unfinished))} END")
     return f"aggregate(sort_array(frags), {empty}, (acc, e) -> {step}, acc -> {finish})"
 
 
@@ -99,9 +106,11 @@ def stripped_lines(lines: DataFrame) -> DataFrame:
             .withColumn("commas", comma_count("text")))
 
 
-def repair_lines(lines: DataFrame, fields: int = schemas.CSV_FIELDS) -> tuple[DataFrame, DataFrame]:
+def repair_lines(lines: DataFrame, fields: int = schemas.CSV_FIELDS, unfinished: str = INCOMPLETE) -> tuple[DataFrame, DataFrame]:
     """Records rebuilt from raw lines, and the rejected lines and buffers.
 
+    A buffer that is still open behind a file's last line is rejected with the reason `unfinished`.
+
     Returns (records[source_file, line_no, record, n_lines],
              rejects[source_file, line_no, text, reason]).
     """
@@ -144,7 +153,7 @@ def repair_lines(lines: DataFrame, fields: int = schemas.CSV_FIELDS) -> tuple[Da
     folded = (placed.filter(~F.col("is_full") | after_fragment)
               .groupBy("source_file", "run")
               .agg(F.collect_list(F.struct("line_no", "commas", "text", "is_full")).alias("frags"))
-              .select("source_file", F.explode(F.expr(_fold_expression(full_commas))).alias("o"))
+              .select("source_file", F.explode(F.expr(_fold_expression(full_commas, unfinished))).alias("o"))
               .select("source_file", "o.*"))
     records = direct.unionByName(
         folded.filter(F.col("reason").isNull())
@@ -164,12 +173,12 @@ def split_header(records: DataFrame, header: str = schemas.CSV_HEADER) -> tuple[
     return data, bad
 
 
-def split_fields(data: DataFrame, fields: int = schemas.CSV_FIELDS, extra: list[str] | None = None) -> DataFrame:
-    """Records split into the 11 field texts, missing-value tokens made NULL."""
-    parts = F.split(F.col("record"), ",", -1)
+def split_fields(data: DataFrame, fields: int = schemas.CSV_FIELDS, extra: list[str] | None = None, parts: Column | None = None) -> DataFrame:
+    """Records split into the 11 field texts (at every comma unless `parts` has them), missing-value tokens made NULL."""
+    parts = F.split(F.col("record"), ",", -1) if parts is None else parts
     names = [f"f{i}" for i in range(fields)]
     return data.select("source_file", "line_no", "record", *(extra or []),
-                       *[null_token(parts.getItem(i)).alias(n) for i, n in enumerate(names)])
+                       *[null_token(F.get(parts, i)).alias(n) for i, n in enumerate(names)])
 
 
 def _all_null(names: list[str]):
@@ -180,7 +189,7 @@ def _all_null(names: list[str]):
     return cond
 
 
-def parse_records(data: DataFrame, fields: int = schemas.CSV_FIELDS, extra: list[str] | None = None) -> DataFrame:
+def parse_records(data: DataFrame, fields: int = schemas.CSV_FIELDS, extra: list[str] | None = None, parts: Column | None = None) -> DataFrame:
     """Typed count rows of the data records, with a `status` column.
 
     status is 'kept' for a typed row, 'empty' when all 11 fields are missing, and
@@ -188,7 +197,7 @@ def parse_records(data: DataFrame, fields: int = schemas.CSV_FIELDS, extra: list
     with a zero fraction such as '12.0'). Dates are 'yyyy-MM-dd' or 'd/M/yyyy',
     times 'H:mm' or 'H:mm:ss'; anything else becomes NULL.
     """
-    split = split_fields(data, fields, extra)
+    split = split_fields(data, fields, extra, parts)
     names = [f"f{i}" for i in range(fields)]
     count_txt = F.col(names[10])
     status = (F.when(count_txt.isNotNull() & ~count_is_valid(count_txt), F.lit("bad_count"))

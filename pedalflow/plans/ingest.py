@@ -22,7 +22,6 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +30,7 @@ from pedalflow.operators import lake as lake_ops
 from pedalflow.operators import quality, repair, staging
 from pedalflow.sources.listing import discover
 from pedalflow.sources.sinks import register_path, write_csv_lookup, write_partitioned, write_table
-from pedalflow.sources.storage import cut_lineage, stored
+from pedalflow.sources.storage import cut_lineage, read_or_none, stored
 
 LANDED_SCHEMA = ("line_no bigint, wave string, site_id string, date date, weather string, time_s int, "
                  "day string, round string, direction string, path string, mode string, count bigint, "
@@ -56,13 +55,6 @@ class LoadResult:
     table: str
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
-
-
 def stage_count_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Repair, header check and parsing of the chosen files' lines, as one table of
     (source_file, line_no, text, status, typed columns). status is 'kept', 'empty',
@@ -131,13 +123,13 @@ def store_lake(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
     content = F.sum(F.xxhash64(*lake_ops.LAKE_COLUMNS).cast("decimal(38,0)"))
     versions = stored(rows.groupBy("source_file", "published_at").agg(
         F.concat_ws("_", F.unix_micros("published_at"), F.count("*"), content).alias("version")))
-    held = _read_or_none(spark, known, VERSION_SCHEMA)
+    held = read_or_none(spark, known, VERSION_SCHEMA)
     new = versions if held is None else versions.join(held, ["source_file", "version"], "left_anti")
     new = stored(new)
     if not new.isEmpty():
         write_partitioned(rows.join(new, ["source_file", "published_at"]), path, ["source_file", "version"])
         new.select("source_file", "version").write.mode("append").parquet(known)
-    lake = _read_or_none(spark, path, LAKE_SCHEMA)
+    lake = read_or_none(spark, path, LAKE_SCHEMA)
     if lake is None:
         return rows
     return lake.join(versions.select("source_file", "version"), ["source_file", "version"], "left_semi").select(*lake_ops.LAKE_COLUMNS)

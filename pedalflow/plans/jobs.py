@@ -8,16 +8,21 @@ Parquet tables of the folder (`strategic_counts`, `cycleway_counts`, `sites`,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from functools import reduce
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalflow.operators import insights, lake, network, quality, repair, staging
-from pedalflow.plans import ingest
+from pedalflow.operators import estimates, insights, lake, matching, network, quality, recovery, repair, staging
+from pedalflow.plans import ingest, publish, strict
 from pedalflow.plans.models import AS_OF_YEAR, Models
 from pedalflow.sources.listing import discover
-from pedalflow.sources.storage import dataset_root
+from pedalflow.sources.storage import dataset_root, stored
 from pedalflow.sources.tables import read_table
+from pedalflow.streaming import received_lines
+
+log = logging.getLogger(__name__)
 
 
 # --- lake, staging and star schema ---------------------------------------------------
@@ -141,6 +146,12 @@ def road_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.road_type_share(Models(spark, data_dir).cycle_km_volume)
 
 
+def volume_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sampling error of the cycle-km and share of the network sampled, per wave, area and city."""
+    m = Models(spark, data_dir)
+    return network.volume_confidence(m.fact_strategic, m.dim_locations, m.clean_group_lengths)
+
+
 def intensity_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Areas ranked by intensity per wave, flagged below the city figure."""
     return network.intensity_ranking(Models(spark, data_dir).volume_rollup)
@@ -195,6 +206,12 @@ def before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.before_after(m.weekday_flow_cycleway, m.table("scheme_openings"))
 
 
+def scheme_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of each mode's traffic since each scheme opened, set against sites without a scheme."""
+    m = Models(spark, data_dir)
+    return insights.scheme_impact(m.programme_rows("cycleway"), m.table("scheme_openings"))
+
+
 def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical weekday hourly flow per programme, functional area and hour."""
     m = Models(spark, data_dir)
@@ -406,6 +423,31 @@ def network_length_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure(read_table(spark, data_dir, "road_segments"), read_table(spark, data_dir, "zones"))
 
 
+def recover_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count rows of lines that loading refuses only for a quoted comma or surplus commas at their end."""
+    return recovery.recovered_rows(read_table(spark, data_dir, "count_lines"))
+
+
+def strict_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load landed and arriving files whole or not at all; one row per file with its status."""
+    lines = read_table(spark, data_dir, "count_lines").unionByName(read_table(spark, data_dir, "arriving_lines"))
+    return strict.load_whole_files(lines, read_table(spark, data_dir, "file_receipts"), dataset_root(spark, data_dir))
+
+
+def publish_lake_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the merged lake's two programmes and the site register as named tables; one row per table, read by name."""
+    merged = merge_new_files(spark, data_dir)
+    tables = {publish.STRATEGIC: merged.where("programme = 'strategic'"), publish.CYCLEWAYS: merged.where("programme = 'cycleway'"),
+              publish.LOCATIONS: ingest_site_register(spark, data_dir)}
+    return reduce(DataFrame.unionByName, [publish.table_summary(publish.publish_table(rows, name), name) for name, rows in tables.items()])
+
+
+def site_network_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered road type and area of each site beside the nearest road segment and the zone around it."""
+    return matching.site_network_match(Models(spark, data_dir).dim_locations, read_table(spark, data_dir, "road_segments"),
+                                       read_table(spark, data_dir, "zones"))
+
+
 def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build every model: stored tables, the CSV seed and views; rows per model."""
     from pedalflow.plans.build import build_models as build
@@ -429,14 +471,25 @@ def _stream_source(spark: SparkSession, data_dir: str, name: str, max_files: int
     return reader.load(f"{data_dir.rstrip('/')}/{name}*.parquet")
 
 
+def _receive_lines(spark: SparkSession, data_dir: str, table: str, root: str) -> None:
+    """Load all lines and receipts that have not been read yet."""
+    received = received_lines.feed(_stream_source(spark, data_dir, table), _stream_source(spark, data_dir, "file_receipts"))
+    received_lines.start_line_stream(received, root, f"{root}/_checkpoint", {"availableNow": True}).awaitTermination()
+
+
 def stream_count_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuous load of count lines into typed rows; runs until the input is drained
     (resuming from its checkpoint) and returns the typed rows of all listed files."""
-    from pedalflow.streaming.count_files import start_count_files_stream, typed_rows
-    root = dataset_root(spark, data_dir) + "/stream_count_files"
-    lines = _stream_source(spark, data_dir, "count_lines")
-    start_count_files_stream(lines, root, f"{root}/_checkpoint", trigger={"availableNow": True}).awaitTermination()
-    return typed_rows(spark, root, read_table(spark, data_dir, "listing"))
+    root = dataset_root(spark, data_dir) + "/stream_count_lines"
+    _receive_lines(spark, data_dir, "count_lines", root)
+    return received_lines.typed_rows(spark, root, read_table(spark, data_dir, "listing"))
+
+
+def stream_quarantine_flush(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refused lines of files in delivery. A record cut off at the end of a file waits until the file is finished."""
+    root = dataset_root(spark, data_dir) + "/stream_arriving_lines"
+    _receive_lines(spark, data_dir, "arriving_lines", root)
+    return received_lines.refused_lines(spark, root)
 
 
 def stream_weekday_flow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -466,3 +519,15 @@ def flow_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
     held-out sites next to the observed flows."""
     from pedalflow.operators.profiles import flow_forecast
     return flow_forecast(Models(spark, data_dir).tagged_flows)
+
+
+def unsurveyed_flow_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated weekday flow of every site in each period in which it was not counted.
+
+    The error on withheld surveys, beside that of the plain mean, is logged and kept as the model `unsurveyed_flow_errors`.
+    """
+    m = Models(spark, data_dir)
+    observed = stored(estimates.observed_flows(m.tagged_flows))
+    errors = ingest.store_model(spark, estimates.estimate_errors(observed, m.dim_locations), dataset_root(spark, data_dir), "unsurveyed_flow_errors")
+    log.info("errors of the flow estimates: %s", errors.first())
+    return estimates.unsurveyed_flows(observed, m.dim_locations)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 LAKE_CONF = "spark.pedalflow.lake.dir"
@@ -57,6 +58,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """A stored Parquet table, or None if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return None
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write a result that others join to the shared store and read it back.
 

@@ -16,6 +16,8 @@ TABLE_SCHEMAS = {
         "weather string, time_s int, day string, round string, direction string, path string, "
         "mode string, count bigint"),
     "count_lines": "source_file string, line_no bigint, line string",
+    "arriving_lines": "source_file string, line_no bigint, line string",
+    "file_receipts": "source_file string, line_count bigint, issued_at timestamp",
     "sites": (
         "site_id string, location_description string, borough string, functional_area string, "
         "road_type string, strategic_panel bigint, legacy_site_id string, easting double, "

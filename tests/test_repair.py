@@ -9,7 +9,7 @@ from conftest import table_dir
 from pedalflow.operators import repair
 
 
-def sequential_repair(lines, fields=11):
+def sequential_repair(lines, fields=11, unfinished="incomplete_record"):
     """Plain implementation of the rules: walk each file's lines in order with one buffer."""
     records, rejects = [], []
     df = pd.DataFrame(lines, columns=["source_file", "line_no", "line"]).sort_values(["source_file", "line_no"])
@@ -48,7 +48,7 @@ def sequential_repair(lines, fields=11):
                     else:
                         buf = (buf[0], joined, buf[2] + 1)
         if buf is not None:
-            rejects.append((source, buf[0], buf[1], "incomplete_record"))
+            rejects.append((source, buf[0], buf[1], unfinished))
     return sorted(records), sorted(rejects)
 
 

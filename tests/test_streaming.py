@@ -10,7 +10,7 @@ from conftest import table_dir
 from helpers import same_rows
 from pedalflow.plans.models import Models
 from pedalflow.sources.tables import TABLE_SCHEMAS
-from pedalflow.streaming.count_files import quarantined_lines, start_count_files_stream, typed_rows
+from pedalflow.streaming.received_lines import feed, refused_lines, start_line_stream, typed_rows
 from pedalflow.streaming.weekday_flow import current_flows, start_weekday_flow_stream
 from pedalflow.plans import ingest, jobs
 
@@ -20,36 +20,43 @@ def test_count_files_stream_restarts(spark, scratch):
     root = f"{scratch}/stream_lines"
     lines = spark.read.parquet(f"{d}/count_lines.parquet")
     listing = spark.read.parquet(f"{d}/listing.parquet")
-    # Lines arrive in four parts, each with lines from all over every file; two come after a restart.
+    receipts = spark.read.parquet(f"{d}/file_receipts.parquet")
+    # Lines arrive in four parts, each with lines from all over every file; two come after a restart, and the receipts last.
     parts = lines.withColumn("part", F.pmod(F.xxhash64("line_no"), F.lit(4)))
+    receipts.limit(0).write.parquet(f"{root}/file_receipts.parquet")
 
     def run(chosen):
         for part in chosen:
             parts.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(f"{root}/count_lines.parquet")
-        stream = jobs._stream_source(spark, root, "count_lines", max_files=1)
-        start_count_files_stream(stream, f"{root}/out", f"{root}/ckpt", trigger={"availableNow": True}).awaitTermination()
+        received = feed(*[jobs._stream_source(spark, root, name, max_files=1) for name in ("count_lines", "file_receipts")])
+        start_line_stream(received, f"{root}/out", f"{root}/ckpt", {"availableNow": True}).awaitTermination()
+
+    def batch(rows):
+        loads = [(p, ingest.load_counts(spark, rows, listing, p, f"{root}/batch")) for p in ("cycleway", "strategic")]
+        typed = [load.rows.withColumn("programme", F.lit(p)) for p, load in loads]
+        return typed[0].unionByName(typed[1]), loads[0][1].quarantine.unionByName(loads[1][1].quarantine)
+
+    def same(got, want):
+        ok, why = same_rows(got.collect(), want.select(*got.columns).collect())
+        assert ok, why
 
     run([0, 1])
+    # Files have gaps so far; their whole records count already.
+    same(typed_rows(spark, f"{root}/out", listing), batch(parts.where("part < 2").drop("part"))[0])
     run([2, 3])
     run([])
+    receipts.coalesce(1).write.mode("append").parquet(f"{root}/file_receipts.parquet")
+    run([])
+    typed, refused = batch(lines)
     got = typed_rows(spark, f"{root}/out", listing)
-    refused = quarantined_lines(spark, f"{root}/out", listing)
-    want, want_refused = None, None
-    for programme in ("cycleway", "strategic"):
-        load = ingest.load_counts(spark, lines, listing, programme, f"{root}/batch")
-        rows, lost = (part.withColumn("programme", F.lit(programme)) for part in (load.rows, load.quarantine))
-        want = rows if want is None else want.unionByName(rows)
-        want_refused = lost if want_refused is None else want_refused.unionByName(lost)
     assert got.count() > 0
-    ok, why = same_rows(got.collect(), want.select(*got.columns).collect())
-    assert ok, why
-    ok, why = same_rows(refused.collect(), want_refused.select(*refused.columns).collect())
-    assert ok, why
+    same(got, typed)
+    same(refused_lines(spark, f"{root}/out").join(refused.select("source_file").distinct(), "source_file", "left_semi"), refused)
 
 
 def test_streams_read_tables_kept_as_folders(spark, scratch):
     d, folder = table_dir("sf0.001"), f"{scratch}/folder_tables"
-    for name in ("count_lines", "listing", "strategic_counts", "cycleway_counts", "sites"):
+    for name in ("count_lines", "file_receipts", "listing", "strategic_counts", "cycleway_counts", "sites"):
         spark.read.parquet(f"{d}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
     for job in (jobs.stream_count_files, jobs.stream_weekday_flow):
         rows = job(spark, folder).collect()
