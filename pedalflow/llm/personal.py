@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalflow.llm.spans import MATCHES, labelled, matches, of_kinds, report
+from pedalflow.llm.spans import MATCHES, labelled, matches, report, running
 
 BASE = ("email", "ip", "card", "phone")
 #: A match starts at a run's first character or where the last match ended, so long runs are read once.
@@ -29,6 +29,9 @@ OTHER_WORDS = "order|invoice|ref|reference|isbn|issn|version|build|page|figure|t
 #: First digits of payment cards by their issuers.
 CARD_PREFIX = "^(?:4|5[1-5]|2[2-7]|3[47]|6(?:011|5|4[4-9])|35|30[0-5]|36|38)"
 
+#: Positions before and behind every text.
+NOWHERE = (-1, 1 << 40)
+
 LABELERS = ("format", "prefix", "words", "length")
 FEATURES = ("long", "spaced", "announced", "other", "leading")
 
@@ -140,31 +143,20 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     weights = train_classifier(table[:, len(LABELERS):-1], chance, counts)
 
     def kept(spans: Column) -> Column:
-        base = of_kinds(spans, *BASE)
-
-        def good(span: Column) -> Column:
+        def good(span: Column, last: Column, following: Column) -> Column:
             score = sum((F.lit(float(w)) * f for w, f in zip(weights[1:], _features(span).values())), F.lit(float(weights[0])))
-            free = ~F.exists(base, lambda b: (b["start"] < span["stop"]) & (span["start"] < b["stop"]))
-            return span["kind"].isin(*BASE) | ((score >= 0) & free)
+            return span["kind"].isin(*BASE) | ((score >= 0) & (last <= span["start"]) & (following >= span["stop"]))
 
-        return F.filter(spans, good)
+        # Spans are sorted by start: a base span overlaps a loose one if it ends behind the loose one's start or begins before its end.
+        ends = running(F.transform(spans, lambda s: F.when(s["kind"].isin(*BASE), s["stop"]).otherwise(NOWHERE[0])), F.greatest, F.lit(NOWHERE[0]))
+        begins = F.transform(F.reverse(spans), lambda s: F.when(s["kind"].isin(*BASE), s["start"]).otherwise(NOWHERE[1]))
+        rows = F.arrays_zip(spans.alias("span"), ends.alias("last"), F.reverse(running(begins, F.least, F.lit(NOWHERE[1]))).alias("following"))
+        return F.transform(F.filter(rows, lambda r: good(r["span"], r["last"], r["following"])), lambda r: r["span"])
 
-    return found.withColumn("spans", kept(F.col("spans")))
+    loose = F.exists("spans", lambda s: ~s["kind"].isin(*BASE))
+    return found.withColumn("spans", F.when(loose, kept(F.col("spans"))).otherwise(F.col("spans")))
 
 
 def personal_report(docs: DataFrame) -> DataFrame:
     """Counts of the base kinds, a digest of their spans, and all spans as text, for each document."""
     return report(find_personal_data(docs), BASE)
-
-
-def redacted(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind in angle brackets; of overlapping spans the first one stands."""
-    empty = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("text"))
-
-    def step(done: Column, span: Column) -> Column:
-        between = F.substring(text, (done["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int"))
-        return F.when(span["start"] < done["at"], F.struct(F.greatest(done["at"], span["stop"]).alias("at"), done["text"].alias("text"))).otherwise(
-            F.struct(span["stop"].alias("at"), F.concat(done["text"], between, F.lit("<"), span["kind"], F.lit(">")).alias("text")))
-
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(
-        spans, empty, step, lambda done: F.concat(done["text"], F.substr(text, (done["at"] + 1).cast("int")))))

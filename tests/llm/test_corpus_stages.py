@@ -28,3 +28,36 @@ def test_mixed_documents_come_in_the_order_of_the_mixture(spark):
     assert len(got) > len(places) == 2000
     order = [sorted(places[i]).pop(got[:n].count(i)) for n, i in enumerate(got)]
     assert order == sorted(order)
+
+
+ODD = [(None, None, None, None, None), (1, None, "en", "s", None), (2, "", "en", None, 0), (2, "", "en", None, 0), (3, "12 + 3!", "en", "s", 7)]
+
+
+def odd_documents(spark, rows):
+    """Made-up documents beside odd ones, with an extra column."""
+    docs = spark.createDataFrame([*rows, *ODD], SCHEMA)
+    return docs.selectExpr("*", "'x' spans", "'y' found")
+
+
+def test_language_stage_keeps_documents_with_letters(spark):
+    english, german = "the road was closed and nobody came to mend it ", "die strasse war gesperrt und niemand kam um sie zu reparieren "
+    rows = [(i, text * (1 + i % 3) * (9000 if i == 10 else 1), lang, "s", 1) for i, (text, lang) in enumerate([(english, "en"), (german, "de")] * 10, 10)]
+    got = corpus_pipeline.known_language(spark, odd_documents(spark, rows + rows[:2]), "")
+    assert got.columns == corpus_pipeline.COLUMNS
+    assert sorted(r.doc_id for r in got.collect()) == sorted([*range(10, 30), 10, 11])
+    assert corpus_pipeline.known_language(spark, odd_documents(spark, []).limit(0), "").collect() == []
+
+
+def test_personal_data_stage_rewrites_texts_and_lengths(spark):
+    got = corpus_pipeline.without_personal_data(spark, odd_documents(spark, [(9, "mail a@b.example now", "en", "s", 20)]), "")
+    assert got.columns == corpus_pipeline.COLUMNS
+    rows = {r.doc_id: (r.text, r.n_chars) for r in got.collect()}
+    assert got.count() == 6 and rows[9] == ("mail <email> now", 16) and rows[1] == (None, None) and rows[2] == ("", 0)
+    assert corpus_pipeline.without_personal_data(spark, odd_documents(spark, []).limit(0), "").collect() == []
+
+
+def test_encoding_stage_has_a_row_for_every_document(spark):
+    got = corpus_pipeline.encoded(spark, odd_documents(spark, [(9, "an old bridge", "en", "s", 13), (8, "word " * 100_000, "en", "s", 1)]), "").collect()
+    assert len(got) == 7 and all(r.restored for r in got)
+    assert {r.doc_id: r.n_ids for r in got if r.doc_id in (1, 2)} == {1: 0, 2: 0}
+    assert corpus_pipeline.encoded(spark, odd_documents(spark, []).limit(0), "").collect() == []
