@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalflow.llm import language, mixing, personal, pieces, simhash
+from pedalflow.llm.spans import replaced
 from pedalflow.sources.storage import cut_lineage, shared_root, stored
 from pedalflow.sources.tables import read_table
 
@@ -45,7 +46,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind."""
     found = personal.find_personal_data(docs)
-    text = personal.redacted(F.col("text"), F.col("spans"))
+    text = replaced(F.col("text"), F.col("spans"))
     return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint")).select(*COLUMNS)
 
 
