@@ -26,6 +26,8 @@ from pedalflow.llm.ragged import column_words, offsets_of, take_rows, text_slice
 
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
+#: Ids that are decoded together.
+DECODED = 1 << 17
 
 
 @dataclass
@@ -111,11 +113,17 @@ class PieceModel:
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
         """Texts of a ragged table of ids: pieces joined, marks read as spaces, without the leading mark."""
-        lengths = np.fromiter(map(len, self.spelled), np.int64, len(self.spelled))
+        starts = offsets_of(np.fromiter(map(len, self.spelled), np.int64, len(self.spelled)))
         spelled = np.frombuffer(b"".join(self.spelled), np.uint8)
-        letters, sizes = take_rows(spelled, offsets_of(lengths), ids)
-        data, cuts = letters.tobytes(), offsets_of(sizes)[offsets].tolist()
-        return [data[a + 1:b].decode("utf-8", "replace") for a, b in zip(cuts, cuts[1:])]
+        texts, first = [], 0
+        while first < len(offsets) - 1:
+            # Texts with about DECODED ids at a time, as every letter takes some dozens of bytes on its way.
+            last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + DECODED, "right")) - 1)
+            letters, sizes = take_rows(spelled, starts, ids[offsets[first]:offsets[last]])
+            data, cuts = letters.tobytes(), offsets_of(sizes)[offsets[first:last + 1] - offsets[first]].tolist()
+            texts += [data[a + 1:b].decode("utf-8", "replace") for a, b in zip(cuts, cuts[1:])]
+            first = last
+        return texts
 
 
 def load_model(folder: str | None = None) -> PieceModel:
@@ -143,11 +151,9 @@ def encoded(text: Column, model: PieceModel) -> Column:
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            parts = [pa.array([], pa.list_(pa.int32()))]
             for texts in text_slices(batch):
                 ids, offsets = model.encode(texts)
-                parts.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids)))
-            yield pa.concat_arrays(parts)
+                yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))
 
     return encode(text)
 
@@ -176,12 +182,10 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
     @F.arrow_udf("struct<ids: array<int>, restored: boolean>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            lists, same = [pa.array([], pa.list_(pa.int32()))], [pa.array([], pa.bool_())]
-            for texts in text_slices(batch):
+            for texts in text_slices(batch):  # each slice is sent on at once
                 ids, offsets = model.encode(texts)
-                lists.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids)))
-                same.append(pc.equal(pa.array(model.decode(ids, offsets), pa.string()), pc.replace_substring(texts, MARK, " ")))
-            yield pa.StructArray.from_arrays([pa.concat_arrays(lists), pa.concat_arrays(same)], names=["ids", "restored"])
+                same = pc.equal(pa.array(model.decode(ids, offsets), pa.string()), pc.replace_substring(texts, MARK, " "))
+                yield pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids)), same], names=["ids", "restored"])
 
     found = docs.select("doc_id", encode("text").alias("found"))
     return found.select("doc_id", "found.ids", F.size("found.ids").alias("n_ids"), "found.restored")
