@@ -8,7 +8,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalflow.functions import null_token, parse_count, parse_date, parse_time_s
+from pedalflow import schemas
+from pedalflow.functions import count_is_valid, null_token, parse_count, parse_date, parse_time_s
 from pedalflow.sources.lines import read_lines
 
 # Headers of the site register file, in file order, and the names they load as.
@@ -43,25 +44,46 @@ def _file_name(path_col: str = "_metadata.file_path"):
     return F.url_decode(F.regexp_replace(F.col(path_col), r"\+", "%2B"))
 
 
+COUNT_HEADERS = schemas.CSV_HEADER.split(",")
+
+
+def _counts_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Fields as text, tokens for missing values made NULL, and lines with a wrong number of fields in `broken`.
+
+    Reading fails on a file whose header has other names or another order. All columns are parsed, or short lines would pass.
+    """
+    columns = ", ".join(f"`{h}` string" for h in [*COUNT_HEADERS, "broken"])
+    raw = (spark.read.option("header", True).option("enforceSchema", False).option("columnPruning", False).option("escape", '"').option("mode", "PERMISSIVE")
+           .option("columnNameOfCorruptRecord", "broken").schema(columns).csv(path))
+    return raw.select(_file_name().alias("source_file"), *[null_token(F.col(h)).alias(h) for h in COUNT_HEADERS], "broken")
+
+
+def _has_bad_count():
+    return F.col("Count").isNotNull() & ~count_is_valid(F.col("Count"))
+
+
 def read_counts_csv(spark: SparkSession, path: str) -> DataFrame:
     """Well-formed count CSV files (quotes honoured) as typed count rows with their source file.
 
-    Fields are read as text, missing-value tokens become NULL, and dates, times
-    and counts are parsed with the same rules as the raw-line load; a count that
-    is not an integer becomes NULL here.
+    Dates, times and counts are parsed with the same rules as the raw-line load. Lines that are broken or have an
+    invalid count are left out; `refused_counts_csv` has them.
     """
-    headers = ["Wave", "SiteID", "Date", "Weather", "Time", "Day", "Round", "Direction", "Path", "Mode", "Count"]
-    raw = (spark.read.option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
-           .schema(", ".join(f"`{h}` string" for h in headers)).csv(path))
-    f = {h: null_token(F.col(h)) for h in headers}
-    return raw.select(
-        _file_name().alias("source_file"),
+    f = {h: F.col(h) for h in COUNT_HEADERS}
+    return _counts_csv(spark, path).where(F.col("broken").isNull() & ~_has_bad_count()).select(
+        "source_file",
         f["Wave"].alias("wave"), f["SiteID"].alias("site_id"), parse_date(f["Date"]).alias("date"),
         f["Weather"].alias("weather"), parse_time_s(f["Time"]).alias("time_s"), f["Day"].alias("day"),
         f["Round"].alias("round"), f["Direction"].alias("direction"), f["Path"].alias("path"),
         f["Mode"].alias("mode"), parse_count(f["Count"]).alias("count"))
 
 
+def refused_counts_csv(spark: SparkSession, path: str) -> DataFrame:
+    """What `read_counts_csv` leaves out: source_file, the reason, and the broken line or the count's text."""
+    reason = F.when(F.col("broken").isNotNull(), "wrong_fields").otherwise("bad_count")
+    return _counts_csv(spark, path).where(F.col("broken").isNotNull() | _has_bad_count()).select(
+        "source_file", reason.alias("reason"), F.coalesce("broken", "Count").alias("text"))
+
+
 def read_register_csv(spark: SparkSession, path: str) -> DataFrame:
     """The site register CSV as landed rows with their position in the file (`line_no`).
 

@@ -8,13 +8,14 @@ import math
 import os
 
 import pandas as pd
+import pytest
 
 from conftest import table_dir
 from pedalflow.plans import ingest
 from pedalflow.operators import network
 from pedalflow.sources.files import (
     REGISTER_HEADERS, read_counts_csv, read_length_export, read_length_lookup, read_register_csv,
-    sanitize_columns,
+    refused_counts_csv, sanitize_columns,
 )
 from pedalflow.sources.lines import read_lines
 from pedalflow.sources.listing import read_listing_xml
@@ -49,6 +50,17 @@ def test_counts_csv(spark, scratch):
         ("2024 W1 spring", "S2", dt.date(2024, 4, 2), None, 29700, "Weekday", "B", "South", None, "Cars", 12)]
 
 
+def test_counts_csv_with_faults(spark, scratch):
+    """Made-up lines: a count that is a word, a line that is too short, and a file with two columns swapped."""
+    head, good = "Wave,SiteID,Date,Weather,Time,Day,Round,Direction,Path,Mode,Count\n", "w,S1,2024-04-02,Dry,08:00,Weekday,A,N,Track,Cars,"
+    write(f"{scratch}/faults/a.csv", head + good + "3\n" + good + "many\n" + "w,S1\n" + good + "\n")
+    assert sorted(r["count"] or 0 for r in read_counts_csv(spark, f"{scratch}/faults/a.csv").collect()) == [0, 3]
+    assert sorted((r.reason, r.text) for r in refused_counts_csv(spark, f"{scratch}/faults/a.csv").collect()) == [("bad_count", "many"), ("wrong_fields", "w,S1")]
+    write(f"{scratch}/faults/b.csv", head.replace("Wave,SiteID", "SiteID,Wave") + good + "3\n")
+    with pytest.raises(Exception, match="header"):
+        read_counts_csv(spark, f"{scratch}/faults/b.csv").collect()
+
+
 def test_register_csv_round_trip(spark, scratch):
     sites = spark.read.parquet(f"{table_dir('sf0.001')}/sites.parquet").toPandas().sort_values("line_no")
     frame = sites[[name for _, name in REGISTER_HEADERS]].copy()
@@ -98,3 +110,22 @@ def test_sanitize_and_listing(spark, scratch):
     got = read_listing_xml(spark, f"{scratch}/listing", base_url="https://example.invalid/bucket")
     assert sorted(r["key"] for r in got.collect()) == ["p/2019 Q2 spring-Cycleways.csv", "p/notes.pdf"]
     assert sorted(r["url"] for r in got.collect())[0] == "https://example.invalid/bucket/p/2019 Q2 spring-Cycleways.csv"
+
+
+def test_lines_of_a_file_in_many_splits(spark, scratch):
+    """A made-up file that several tasks read, with blank lines and both kinds of line breaks."""
+    folder = f"{scratch}/split_lines"
+    os.makedirs(folder)
+    texts = {"long +1.csv": [("é" * (i % 40) + f"{i}" if i % 9 else "") + "\r" * (i % 2) for i in range(3000)], "short.csv": ["one"], "empty.csv": []}
+    for name, lines in texts.items():
+        with open(f"{folder}/{name}", "w", encoding="utf-8", newline="") as file:
+            file.write("\n".join(lines) + ("\n" if name != "short.csv" and lines else ""))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        found = read_lines(spark, folder, folder)
+        assert found.rdd.getNumPartitions() > 5
+        got = sorted(map(tuple, found.collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == sorted((name, n, line.removesuffix("\r")) for name, lines in texts.items() for n, line in enumerate(lines, 1))
