@@ -28,6 +28,8 @@ PART = 32
 PASSAGE, SHARD_BYTES = 64, 6 << 20
 #: Passages that may be filed under one key; the strings of those under a fuller key are filed one by one.
 KEY_PASSAGES = 10_000
+#: Passages whose suffixes are sorted together, so that all they need fits a processor's cache. Those of one key stay together.
+SORTED_TOGETHER = 4096
 NO_ID = np.iinfo(np.int64).max
 FACTOR = 0x9E3779B97F4A7C15
 
@@ -109,27 +111,32 @@ def sorted_suffixes(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     Bytes must be below 255. Each round inserts one byte per passage; passages that are used up rest.
     """
     sizes, n = np.diff(offsets), len(offsets) - 1
-    # Of each suffix in order: its passage and length as one number, and the byte before it (0: no byte is left).
-    suffix = np.arange(n, dtype=np.int64) << 8
-    before = np.where(sizes > 0, text[np.maximum(offsets[1:] - 1, 0)].astype(np.int16) + 1, 0).astype(np.uint8)
+    kind = np.int32 if n <= 1 << 15 else np.int64
+
+    def front(passage: np.ndarray, done: int) -> np.ndarray:
+        """The byte before the last `done` ones plus 1, or 0 if none is left."""
+        left = sizes[passage] - done
+        return np.where(left > 0, text[offsets[passage] + np.maximum(left - 1, 0)].astype(kind) + 1, 0)
+
+    # Each suffix in order as one number: its passage, its length, and in the lowest byte the letter before it.
+    suffix = np.arange(n, dtype=kind)
+    suffix = suffix << 16 | front(suffix, 0)
     newest = np.arange(n)
     for done in range(1, int(sizes.max(initial=0)) + 1):
+        before = (suffix & 255).astype(np.uint8)
         order = np.argsort(before, kind="stable")[len(before) - np.count_nonzero(before):]
         grows = np.zeros(len(before), bool)
         grows[newest] = True
         rank = np.flatnonzero(grows[order])  # the suffixes that grow by a byte, in their new order
-        grown = suffix[order[rank]] + 1
+        passage = suffix[order[rank]] >> 16
         newest = n + rank
-        left = sizes[grown >> 8] - done
-        front = np.where(left > 0, text[offsets[grown >> 8] + np.maximum(left - 1, 0)].astype(np.int16) + 1, 0).astype(np.uint8)
         old = np.ones(n + len(order), bool)
         old[newest] = False
-        merged = np.empty(len(old), np.int64), np.empty(len(old), np.uint8)
-        for column, values, new in zip(merged, (suffix, before), (grown, front)):
-            column[old] = values
-            column[newest] = new
-        suffix, before = merged
-    return suffix >> 8, suffix & 255
+        merged = np.empty(len(old), kind)
+        merged[old] = suffix
+        merged[newest] = passage << 16 | done << 8 | front(passage, done)
+        suffix = merged
+    return suffix >> 16, suffix >> 8 & 255
 
 
 def first_holders(text: np.ndarray, offsets: np.ndarray, docs: np.ndarray) -> np.ndarray:
@@ -150,6 +157,26 @@ def first_holders(text: np.ndarray, offsets: np.ndarray, docs: np.ndarray) -> np
     return found
 
 
+def holders_by_key(text: np.ndarray, offsets: np.ndarray, docs: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """As `first_holders`, for passages that can only have strings in common if their keys are equal."""
+    _, keys = np.unique(keys, return_inverse=True)
+    longest = np.zeros(len(keys), np.int64)
+    np.maximum.at(longest, keys, np.diff(offsets))
+    order = np.lexsort((keys, longest[keys]))  # keys with equally long passages together, so that these end in the same round
+    ends = np.append(np.flatnonzero(np.diff(keys[order])) + 1, len(order))
+    counts = np.maximum(np.diff(offsets) - LENGTH + 1, 0)
+    windows, low = offsets_of(counts), 0
+    found = np.empty(windows[-1], np.int64)
+    while low < len(order):
+        high = ends[min(np.searchsorted(ends, low + SORTED_TOGETHER), len(ends) - 1)]
+        part = order[low:high]
+        some, sizes = take_rows(text, offsets, part)
+        at = np.repeat(windows[part] - offsets_of(counts[part])[:-1], counts[part])
+        found[at + np.arange(len(at))] = first_holders(some, offsets_of(sizes), docs[part])
+        low = high
+    return found
+
+
 def _in_buckets(keys: np.ndarray, buckets: int) -> np.ndarray:
     """The bucket and half of the hash: as buckets are equally large, few keys of one bucket share that half."""
     return keys % np.uint64(buckets) << np.uint64(32) | keys >> np.uint64(32)
@@ -182,12 +209,23 @@ class _Shard:
 
 def _packed(values: np.ndarray, kind=None) -> bytes:
     """Values as compressed bytes behind their size. Sorted passages share their beginnings and shrink well."""
-    data = np.ascontiguousarray(values, kind).tobytes()
+    values = np.ascontiguousarray(values, kind)
+    data = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()  # all first bytes, then all second ones: high bytes hardly differ
     return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
 
 
 def _unpacked(column: pa.ChunkedArray, kind) -> list[np.ndarray]:
-    return [np.frombuffer(pa.decompress(x[8:], int.from_bytes(x[:8], "little"), codec="zstd", asbytes=True), kind) for x in column.to_pylist()]
+    data = (np.frombuffer(pa.decompress(x[8:], int.from_bytes(x[:8], "little"), codec="zstd", asbytes=True), np.uint8) for x in column.to_pylist())
+    return [np.ascontiguousarray(part.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel() for part in data]
+
+
+def _steps(rising: np.ndarray) -> bytes:
+    """Rising numbers as their differences, packed."""
+    return _packed(np.diff(rising, prepend=0), np.int32)
+
+
+def _from_steps(column: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([*map(np.cumsum, _unpacked(column, np.int32)), np.empty(0, np.int64)])
 
 
 def _joined(column: pa.ChunkedArray, kind) -> np.ndarray:
@@ -249,13 +287,13 @@ def filed_passages(docs: DataFrame, n: int) -> DataFrame:
         single = np.isin(own, full)
         for bucket, part in _by_bucket(own, np.flatnonzero(~single)):
             text, sizes = take_rows(letters, offsets, part)
-            out.append((bucket, key[0].as_py(), _packed(part, np.int32), _packed(own[part], np.uint32),
+            out.append((bucket, key[0].as_py(), _steps(part), _packed(own[part], np.uint32),
                         _packed(doc[part]), _packed(sizes, np.uint8), _packed(text), None))
         owner, number, letters, hashes = single_strings(letters, offsets, np.flatnonzero(single))
         first, own = np.full(len(hashes), NO_ID), _in_buckets(hashes, n)
         np.minimum.at(first, number, doc[owner])
         for bucket, part in _by_bucket(own):
-            out.append((bucket, key[0].as_py(), _packed(part, np.int32), _packed(own[part], np.uint32), _packed(first[part]),
+            out.append((bucket, key[0].as_py(), _steps(part), _packed(own[part], np.uint32), _packed(first[part]),
                         _packed(np.full(len(part), LENGTH), np.uint8), _packed(letters.reshape(-1, LENGTH)[part]), _packed(full)))
             full = full[:0]
         return pa.table([list(c) for c in zip(*out)] or [[]] * 8, schema=pa.schema(
@@ -292,7 +330,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         least, strings = np.repeat(doc, sizes[kept] - LENGTH + 1), offsets_of(sizes[kept] - LENGTH + 1)
         mixed = np.flatnonzero(uses[key] > 1)
         some, some_sizes = take_rows(text, offsets, kept[mixed])
-        least[np.repeat(uses[key] > 1, np.diff(strings))] = first_holders(some, offsets_of(some_sizes), doc[mixed])
+        least[np.repeat(uses[key] > 1, np.diff(strings))] = holders_by_key(some, offsets_of(some_sizes), doc[mixed], key[mixed])
         least, _ = take_rows(least, strings, number)
         windows = offsets_of(sizes - LENGTH + 1)
         cut = np.append(True, least[1:] != least[:-1])
@@ -312,8 +350,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     def kept(key: tuple, rows: pa.Table, found: pa.Table) -> pa.Table:
         shard = _Shard(rows, n)
         strings, found = found.filter(pc.is_valid(found["full"])), found.filter(pc.is_null(found["full"]))
-        data = {c: _joined(found[c], kind) for c, kind in
-                (("number", np.int32), ("runs", np.uint8), ("length", np.uint8), ("first", np.int64))}
+        data = {"number": _from_steps(found["number"])} | {c: _joined(found[c], kind) for c, kind in
+                                                           (("runs", np.uint8), ("length", np.uint8), ("first", np.int64))}
         full = _joined(strings["full"], np.uint64)
         at, number, letters, offsets = shard.shared(np.append(_bucket_keys(found), full))
         # Passages that were filed string by string get a run for each string.
@@ -322,7 +360,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         single = np.flatnonzero(np.isin(own, full))
         owner, which, _, hashes = single_strings(letters, offsets, single)
         first = np.empty(len(hashes), np.int64)
-        first[_joined(strings["number"], np.int32)] = _joined(strings["first"], np.int64)
+        first[_from_steps(strings["number"])] = _joined(strings["first"], np.int64)
         for column, more in (("number", single), ("runs", np.diff(offsets)[single] - LENGTH + 1), ("length", np.ones(len(owner), np.uint8)), ("first", first[which])):
             data[column] = np.append(data[column], more)
         row = np.empty(len(data["number"]), np.int64)
