@@ -11,11 +11,14 @@ from pedalflow import schemas
 from pedalflow.functions import code_prefix, decode
 
 
+def counted_rows(rows: DataFrame, excluded_modes: Iterable[str]) -> DataFrame:
+    """Rows that have a count and a mode outside the deny-list (exact match), with all their columns."""
+    return rows.filter(F.col("count").isNotNull() & F.col("mode").isNotNull() & ~F.col("mode").isin(list(excluded_modes)))
+
+
 def stage_counts(rows: DataFrame, excluded_modes: Iterable[str]) -> DataFrame:
-    """Typed count rows that have a count and a mode outside the deny-list (exact match)."""
-    excluded = list(excluded_modes)
-    return (rows.filter(F.col("count").isNotNull() & F.col("mode").isNotNull() & ~F.col("mode").isin(excluded))
-            .select(*schemas.COUNT_COLUMNS))
+    """Typed count rows that have a count and a mode outside the deny-list."""
+    return counted_rows(rows, excluded_modes).select(*schemas.COUNT_COLUMNS)
 
 
 def stage_strategic(rows: DataFrame) -> DataFrame:

@@ -14,12 +14,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalflow.operators import estimates, insights, lake, matching, network, quality, recovery, repair, staging
-from pedalflow.plans import ingest, publish, strict
+from pedalflow.operators import estimates, growth, insights, lake, matching, network, quality, recovery, repair, revisions, staging
+from pedalflow.plans import ingest, layouts, publish, strict
 from pedalflow.plans.models import AS_OF_YEAR, Models
 from pedalflow.sources.listing import discover
 from pedalflow.sources.storage import dataset_root, stored
-from pedalflow.sources.tables import read_table
+from pedalflow.sources.tables import read_counts, read_table
 from pedalflow.streaming import received_lines
 
 log = logging.getLogger(__name__)
@@ -212,6 +212,23 @@ def scheme_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.scheme_impact(m.programme_rows("cycleway"), m.table("scheme_openings"))
 
 
+def growth_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Growth per area and year against 2019, whichever sites each year surveyed."""
+    m = Models(spark, data_dir)
+    return growth.growth_index(insights.flow_trend(m.dominant_season_flows), m.dim_locations)
+
+
+def growth_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sites around which cycling has grown or declined since 2019 more than chance explains."""
+    m = Models(spark, data_dir)
+    return growth.growth_hotspots(m.flow_change_most_recent(), m.dim_locations)
+
+
+def flow_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that each weekday flow has had, with the time for which it was the current one."""
+    return revisions.flow_revisions(read_counts(spark, data_dir))
+
+
 def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical weekday hourly flow per programme, functional area and hour."""
     m = Models(spark, data_dir)
@@ -434,6 +451,12 @@ def strict_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return strict.load_whole_files(lines, read_table(spark, data_dir, "file_receipts"), dataset_root(spark, data_dir))
 
 
+def load_changed_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load complete files with renamed or reordered columns; returns their typed rows."""
+    lines = read_table(spark, data_dir, "count_lines").unionByName(read_table(spark, data_dir, "arriving_lines"))
+    return layouts.load_changed_layouts(lines, read_table(spark, data_dir, "file_receipts"), dataset_root(spark, data_dir))
+
+
 def publish_lake_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the merged lake's two programmes and the site register as named tables; one row per table, read by name."""
     merged = merge_new_files(spark, data_dir)

@@ -27,6 +27,12 @@ def received_files(lines: DataFrame, receipts: DataFrame) -> DataFrame:
         "source_file", "line_count", F.coalesce(F.col("there") == F.col("line_count"), F.lit(False)).alias("complete"))
 
 
+def complete_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines that the receipts of complete files name, each once; `files` as from `received_files`."""
+    whole = lines.join(files.where("complete"), "source_file").where("line_no between 1 and line_count")
+    return whole.dropDuplicates(["source_file", "line_no"]).select("source_file", "line_no", "line")
+
+
 def load_whole_files(lines: DataFrame, receipts: DataFrame, root: str) -> DataFrame:
     """Load complete and faultless files into a folder of their own, and report on every file.
 
@@ -35,9 +41,7 @@ def load_whole_files(lines: DataFrame, receipts: DataFrame, root: str) -> DataFr
     """
     spark = lines.sparkSession
     files = stored(received_files(lines, receipts))
-    whole = lines.join(files.where("complete"), "source_file").where("line_no between 1 and line_count")
-    whole = whole.dropDuplicates(["source_file", "line_no"]).select("source_file", "line_no", "line")
-    records, rejects = repair.repair_lines(whole)
+    records, rejects = repair.repair_lines(complete_lines(lines, files))
     records = cut_lineage(records)
     data, bad_header = repair.split_header(records)
     parsed = repair.parse_records(data)
