@@ -74,13 +74,15 @@ def strip_line(line: ColumnOrName = "line") -> Column:
     """Remove a leading byte-order mark, then leading and trailing spaces and tabs."""
     c = _col(line)
     no_bom = F.when(F.startswith(c, F.lit("\ufeff")), F.substring(c, 2, 1 << 30)).otherwise(c)
-    return F.trim(no_bom, F.lit(" \t"))
+    # Trimming the right end walks through the whole text, so it is left to the lines that need it.
+    left = F.ltrim(no_bom, F.lit(" \t"))
+    return F.when(F.endswith(c, F.lit(" ")) | F.endswith(c, F.lit("\t")), F.rtrim(left, F.lit(" \t"))).otherwise(left)
 
 
 def comma_count(text: ColumnOrName) -> Column:
     """Number of commas in the text (quote-blind)."""
     t = _col(text)
-    return (F.length(t) - F.length(F.replace(t, F.lit(","), F.lit("")))).cast("int")
+    return (F.octet_length(t) - F.octet_length(F.replace(t, F.lit(","), F.lit("")))).cast("int")
 
 
 def null_token(field: Column, tokens: Iterable[str] = schemas.MISSING_TOKENS) -> Column:

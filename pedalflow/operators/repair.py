@@ -9,22 +9,23 @@ and become a record when they reach 11 fields. A fragment that would overshoot
 rejects the buffer and starts a new one. A leftover buffer without commas is
 put in front of the next full line; any other leftover is rejected.
 
-Spark plan, built to work on any file size:
-
-1. Lines are cut into blocks of 2**20 line numbers per file, and one window
-   per (file, block) gives every line the count of full lines before it in
-   its block, the kind of the line before it, and the block's totals. No file
-   is ever sorted in one task, whatever its size.
-2. One small row per block carries those totals; a window over that small
-   table gives each block the number of full lines before it and the kind of
-   the last line before it. Joined back, every line knows the count of full
-   lines before it in its file, which identifies the run of fragments it
-   belongs to.
-   The per-line window output is checkpointed once, since three branches
-   read it.
-3. Full lines not preceded by a fragment are records at once. Only fragments
-   and the full line closing their run are grouped per run and folded in line
-   order with the `aggregate` higher-order function, all on the JVM.
+The rules make one automaton: its state is the number of commas in the open
+buffer, a line either joins the buffer or opens a new one, and a buffer with all
+its commas is a record. A full line is a buffer that is complete at once.
+
+Spark plan, built to work on files and runs of any size:
+
+1. Only line numbers and comma counts are shuffled, not text. Windows over
+   blocks of 2**20 line numbers and a small table of block totals find the
+   fragments and the full lines right behind them, with the number of full
+   lines before each, which names the run of fragments.
+2. Each run is folded in line order. Runs of over 2**10 lines are cut into pieces
+   first. Each piece is folded once for every state it may be entered in; these
+   short tables are followed from piece to piece, in two levels, to learn how each
+   piece is really entered. So a file made only of fragments is spread over tasks.
+3. The result, the first line of each such line's buffer, is stored. It is
+   usually small, so Spark joins it to the text by broadcast; all other full
+   lines are records where they lie.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalflow import schemas
-from pedalflow.sources.storage import cut_lineage
+from pedalflow.sources.storage import stored
 from pedalflow.functions import (
     comma_count,
     count_is_valid,
@@ -45,71 +46,108 @@ from pedalflow.functions import (
 )
 
 BLOCK_BITS = 20
+PIECE_BITS = 10
 REJECT_COLUMNS = ["source_file", "line_no", "text", "reason"]
 RECORD_COLUMNS = ["source_file", "line_no", "record", "n_lines"]
 PARSED_COLUMNS = ["source_file", "line_no", *schemas.COUNT_COLUMNS]
 
-_ELEM = "struct<line_no: bigint, text: string, n_lines: int, reason: string>"
-_NULL_S = "CAST(NULL AS STRING)"
-_NULL_L = "CAST(NULL AS BIGINT)"
 INCOMPLETE = "incomplete_record"
 
+#: State of the open buffer: its commas (-1 without a buffer) and first line (NULL if opened before the piece).
+_NO_BUFFER = "named_struct('commas', -1, 'first', CAST(NULL AS BIGINT))"
 
-def _quoted(text: str) -> str:
-    return f"'{text}'"
 
+def _step(state: str, line: str, full_commas: int) -> str:
+    """SQL for the state behind a line."""
+    opens = f"({state}.commas < 0 OR {state}.commas + {line}.commas > {full_commas})"
+    total = f"IF({opens}, 0, {state}.commas) + {line}.commas"
+    return (f"named_struct('commas', IF({total} = {full_commas}, -1, {total}), "
+            f"'first', IF({opens}, {line}.line_no, {state}.first))")
 
-_INCOMPLETE = _quoted(INCOMPLETE)
 
+def _follow(state: str, exits: str) -> str:
+    """SQL for the state behind a piece, from its exits by entry state."""
+    found = f"{exits}[{state}.commas + 1]"
+    return f"named_struct('commas', {found}.commas, 'first', coalesce({found}.first, {state}.first))"
 
-def _state(buf: str, commas: str, first: str, n: str, out: str) -> str:
-    return f"named_struct('buf', {buf}, 'bc', {commas}, 'bl', {first}, 'bn', {n}, 'out', {out})"
 
+def _exits(items: str, step: str, full_commas: int) -> Column:
+    """State behind all items for each state before them; `step` is SQL over s (state) and e (item)."""
+    return F.expr(f"transform(sequence(-1, {full_commas - 1}), c -> aggregate({items}, "
+                  f"named_struct('commas', c, 'first', CAST(NULL AS BIGINT)), (s, e) -> {step}))")
 
-def _emit(out: str, line_no: str, text: str, n: str, reason: str) -> str:
-    return (f"array_append({out}, named_struct('line_no', {line_no}, 'text', {text}, "
-            f"'n_lines', {n}, 'reason', {reason}))")
 
+def _states(items: str, entry: str, step: str, start: int) -> str:
+    """SQL for the state before (`start` = 1) or behind (`start` = 2) each item, in order."""
+    step = step.replace("s.", "element_at(a, -1).")
+    return f"slice(aggregate({items}, array({entry}), (a, e) -> array_append(a, {step})), {start}, size({items}))"
 
-def _fold_expression(full_commas: int, unfinished: str) -> str:
-    """SQL fold of one run of fragments (sorted by line) plus its closing full line."""
-    empty = _state(_NULL_S, "0", _NULL_L, "0", f"CAST(array() AS array<{_ELEM}>)")
-    reset = (_NULL_S, "0", _NULL_L, "0")
-    merged = "concat(acc.buf, e.text)"
-    step = f"""CASE
-      WHEN e.is_full AND acc.buf IS NULL
-        THEN {_state('acc.buf', '0', 'acc.bl', '0', _emit('acc.out', 'e.line_no', 'e.text', '1', _NULL_S))}
-      WHEN e.is_full AND acc.bc = 0
-        THEN {_state(*reset, _emit('acc.out', 'acc.bl', merged, 'acc.bn + 1', _NULL_S))}
-      WHEN e.is_full
-        THEN {_state(*reset, _emit(_emit('acc.out', 'acc.bl', 'acc.buf', 'acc.bn', _INCOMPLETE),
-                                   'e.line_no', 'e.text', '1', _NULL_S))}
-      WHEN acc.buf IS NULL
-        THEN {_state('e.text', 'e.commas', 'e.line_no', '1', 'acc.out')}
-      WHEN acc.bc + e.commas = {full_commas}
-        THEN {_state(*reset, _emit('acc.out', 'acc.bl', merged, 'acc.bn + 1', _NULL_S))}
-      WHEN acc.bc + e.commas > {full_commas}
-        THEN {_state('e.text', 'e.commas', 'e.line_no', '1',
-                     _emit('acc.out', 'acc.bl', 'acc.buf', 'acc.bn', _INCOMPLETE))}
-      ELSE {_state(merged, 'acc.bc + e.commas', 'acc.bl', 'acc.bn + 1', 'acc.out')}
-    END"""
-    finish = (f"CASE WHEN acc.buf IS NULL THEN acc.out "
-              f"ELSE {_emit('acc.out', 'acc.bl', 'acc.buf', 'acc.bn', _quoted(unfinished))} END")
-    return f"aggregate(sort_array(frags), {empty}, (acc, e) -> {step}, acc -> {finish})"
+
+def _entered(pieces: DataFrame, full_commas: int) -> DataFrame:
+    """How each piece of a run is entered: source_file, run, piece, entry."""
+    run, follow = ["source_file", "run"], _follow("s", "e.exits")
+    listed = F.sort_array(F.collect_list(F.struct("piece", "exits")))
+    groups = (pieces.withColumn("exits", _exits("lines", _step("s", "e", full_commas), full_commas))
+              .groupBy(*run, F.shiftright("piece", PIECE_BITS).alias("part")).agg(listed.alias("pieces"))
+              .withColumn("exits", _exits("pieces", follow, full_commas)))
+    entries = (groups.groupBy(*run).agg(F.sort_array(F.collect_list(F.struct("part", "exits"))).alias("parts"))
+               .select(*run, F.expr(f"inline(arrays_zip(parts.part, {_states('parts', _NO_BUFFER, follow, 1)}))").alias("part", "entry")))
+    return (groups.join(entries, [*run, "part"])
+            .select(*run, F.expr(f"inline(arrays_zip(pieces.piece, {_states('pieces', 'entry', follow, 1)}))").alias("piece", "entry")))
 
 
 def stripped_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines, stripped, with their comma count."""
-    text = strip_line("line")
-    return (lines.select("source_file", "line_no", text.alias("text"))
-            .filter(F.col("text") != "")
-            .withColumn("commas", comma_count("text")))
+    text, commas = strip_line("line"), comma_count("line")
+    return (lines.where((commas > 0) | (text != ""))
+            .select("source_file", "line_no", text.alias("text"), commas.alias("commas")))
+
+
+def _buffers(body: DataFrame, full_commas: int) -> DataFrame:
+    """Fragments and the full lines right behind them, each with the first line of its buffer.
+
+    Returns source_file, line_no, first, and last_line, the last line of the file.
+    """
+    is_full = F.col("commas") == full_commas
+    body = (body.select("source_file", "line_no", "commas", is_full.alias("is_full"),
+                        F.shiftright("line_no", BLOCK_BITS).alias("block")))
+    in_block = Window.partitionBy("source_file", "block").orderBy("line_no")
+    before = F.sum(F.col("is_full").cast("long")).over(in_block.rowsBetween(Window.unboundedPreceding, -1))
+    local = body.withColumns({"local_before": F.coalesce(before, F.lit(0)), "local_prev": F.lag("is_full").over(in_block)})
+    by_block = Window.partitionBy("source_file").orderBy("block")
+    blocks = (body.groupBy("source_file", "block")
+              .agg(F.count_if("is_full").alias("n_full"), F.max_by("is_full", "line_no").alias("last_full"),
+                   F.max("line_no").alias("last_line"))
+              .select("source_file", "block",
+                      F.coalesce(F.sum("n_full").over(by_block.rowsBetween(Window.unboundedPreceding, -1)),
+                                 F.lit(0)).alias("full_offset"),
+                      F.lag("last_full").over(by_block).alias("prev_block_full"),
+                      F.max("last_line").over(Window.partitionBy("source_file")).alias("last_line")))
+    # A full line at the head of a block may close a run of the block before.
+    near = local.where(~F.col("is_full") | F.col("local_prev").isNull() | ~F.col("local_prev"))
+    lines = stored(near.join(blocks, ["source_file", "block"])
+                   .where(~F.col("is_full") | ~F.coalesce("local_prev", "prev_block_full", F.lit(True)))
+                   .select("source_file", "line_no", "commas", "last_line", (F.col("full_offset") + F.col("local_before")).alias("run")))
+
+    run, listed = ["source_file", "run"], F.sort_array(F.collect_list(F.struct("line_no", "commas"))).alias("lines")
+    end = F.first("last_line").alias("last_line")
+    long_runs = lines.groupBy(*run).count().where(F.col("count") > 1 << PIECE_BITS).select(*run)
+    short, cut = lines, None
+    if not long_runs.isEmpty():
+        short = lines.join(long_runs, run, "left_anti")
+        cut = lines.join(long_runs, run).groupBy(*run, F.shiftright("line_no", PIECE_BITS).alias("piece")).agg(listed, end)
+    pieces = short.groupBy(*run).agg(listed, end).withColumn("entry", F.expr(_NO_BUFFER))
+    if cut is not None:
+        pieces = pieces.union(cut.join(_entered(cut, full_commas), [*run, "piece"]).select(*pieces.columns))
+    states = _states("lines", "entry", _step("s", "e", full_commas), 2)
+    return stored(pieces.select("source_file", "last_line", F.expr(f"inline(arrays_zip(lines.line_no, {states}.first))").alias("line_no", "first")))
 
 
 def repair_lines(lines: DataFrame, fields: int = schemas.CSV_FIELDS, unfinished: str = INCOMPLETE) -> tuple[DataFrame, DataFrame]:
     """Records rebuilt from raw lines, and the rejected lines and buffers.
 
-    A buffer that is still open behind a file's last line is rejected with the reason `unfinished`.
+    A file has each line number once. A buffer that is still open behind a file's last line is rejected with
+    the reason `unfinished`.
 
     Returns (records[source_file, line_no, record, n_lines],
              rejects[source_file, line_no, text, reason]).
@@ -118,47 +156,20 @@ def repair_lines(lines: DataFrame, fields: int = schemas.CSV_FIELDS, unfinished:
     lines = stripped_lines(lines)
     wide = (lines.filter(F.col("commas") > full_commas)
             .select("source_file", "line_no", "text", F.lit("too_many_fields").alias("reason")))
+    body = lines.filter(F.col("commas") <= full_commas)
+    buffers = _buffers(body, full_commas)
 
-    body = (lines.filter(F.col("commas") <= full_commas)
-            .withColumn("is_full", F.col("commas") == full_commas)
-            .withColumn("block", F.shiftright("line_no", BLOCK_BITS)))
-    in_block = Window.partitionBy("source_file", "block").orderBy("line_no")
-    whole = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    is_full = F.col("is_full").cast("long")
-    local = body.select(
-        "source_file", "block", "line_no", "text", "commas", "is_full",
-        F.coalesce(F.sum(is_full).over(in_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .alias("local_before"),
-        F.lag("is_full").over(in_block).alias("local_prev"),
-        F.sum(is_full).over(whole).alias("block_full"),
-        F.last("is_full").over(whole).alias("block_last"))
-    # The placed lines feed three branches (block totals, direct records,
-    # fragment runs); a reliable checkpoint makes the scan, shuffle and sort
-    # happen once instead of once per branch.
-    local = cut_lineage(local)
-    by_block = Window.partitionBy("source_file").orderBy("block")
-    blocks = (local.groupBy("source_file", "block")
-              .agg(F.first("block_full").alias("n_full"), F.first("block_last").alias("last_full"))
-              .select("source_file", "block",
-                      F.coalesce(F.sum("n_full").over(by_block.rowsBetween(Window.unboundedPreceding, -1)),
-                                 F.lit(0)).alias("full_offset"),
-                      F.lag("last_full").over(by_block).alias("prev_block_full")))
-    placed = (local.join(blocks, ["source_file", "block"])
-              .withColumn("run", F.col("full_offset") + F.col("local_before"))
-              .withColumn("prev_full", F.coalesce(F.col("local_prev"), F.col("prev_block_full"))))
-
-    after_fragment = F.col("prev_full").isNotNull() & ~F.col("prev_full")
-    direct = (placed.filter(F.col("is_full") & ~after_fragment)
+    line = ["source_file", "line_no"]
+    direct = (body.filter(F.col("commas") == full_commas).join(buffers, line, "left_anti")
               .select("source_file", "line_no", F.col("text").alias("record"), F.lit(1).alias("n_lines")))
-    folded = (placed.filter(~F.col("is_full") | after_fragment)
-              .groupBy("source_file", "run")
-              .agg(F.collect_list(F.struct("line_no", "commas", "text", "is_full")).alias("frags"))
-              .select("source_file", F.explode(F.expr(_fold_expression(full_commas, unfinished))).alias("o"))
-              .select("source_file", "o.*"))
-    records = direct.unionByName(
-        folded.filter(F.col("reason").isNull())
-        .select("source_file", "line_no", F.col("text").alias("record"), "n_lines"))
-    rejects = wide.unionByName(folded.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS))
+    joined = (body.join(buffers, line).groupBy("source_file", F.col("first").alias("line_no"))
+              .agg(F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"], "").alias("text"),
+                   F.count("*").cast("int").alias("n_lines"), F.sum("commas").alias("commas"),
+                   (F.max("line_no") == F.first("last_line")).alias("at_end")))
+    complete = F.col("commas") == full_commas
+    records = direct.unionByName(joined.filter(complete).select("source_file", "line_no", F.col("text").alias("record"), "n_lines"))
+    rejects = wide.unionByName(joined.filter(~complete).select(
+        "source_file", "line_no", "text", F.when(F.col("at_end"), unfinished).otherwise(INCOMPLETE).alias("reason")))
     return records, rejects
 
 

@@ -105,6 +105,16 @@ def test_blocks_of_a_long_file(spark, monkeypatch):
     assert spark_repair(spark, lines, 3) == sequential_repair(lines, 3)
 
 
+@pytest.mark.parametrize("text", ["a,b", "a", ",b,c,", "a,b,c,d,e"])
+def test_file_of_fragments_only(spark, monkeypatch, text):
+    """A run over many pieces, and groups of pieces, is followed from piece to piece as in one pass."""
+    monkeypatch.setattr(repair, "PIECE_BITS", 2)
+    monkeypatch.setattr(repair, "BLOCK_BITS", 5)
+    lines = [("z.csv", i, text if i % 11 else text + ",") for i in range(1, 150)]
+    lines += [("y.csv", i, t) for i, t in enumerate(["a,b"] * 70 + ["c,d,e,f,g,h,i"] + ["x"] * 9 + ["c,d,e,f,g,h,i"] * 2)]
+    assert spark_repair(spark, lines, 7) == sequential_repair(lines, 7)
+
+
 def _random_files():
     from hypothesis import strategies as st
     piece = st.sampled_from(["a", "b,", ",c", "d,e", ",,", "", "  ", "\t", "f,g,h", "i,j,k,l", '"x,y"', "\ufeffz"])
