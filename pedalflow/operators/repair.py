@@ -37,7 +37,6 @@ from pedalflow import schemas
 from pedalflow.sources.storage import stored
 from pedalflow.functions import (
     comma_count,
-    count_is_valid,
     null_token,
     parse_count,
     parse_date,
@@ -153,7 +152,7 @@ def repair_lines(lines: DataFrame, fields: int = schemas.CSV_FIELDS, unfinished:
              rejects[source_file, line_no, text, reason]).
     """
     full_commas = fields - 1
-    lines = stripped_lines(lines)
+    lines = stored(stripped_lines(lines))  # most steps below need only the comma counts
     wide = (lines.filter(F.col("commas") > full_commas)
             .select("source_file", "line_no", "text", F.lit("too_many_fields").alias("reason")))
     body = lines.filter(F.col("commas") <= full_commas)
@@ -211,7 +210,7 @@ def parse_records(data: DataFrame, fields: int = schemas.CSV_FIELDS, extra: list
     split = split_fields(data, fields, extra, parts)
     names = [f"f{i}" for i in range(fields)]
     count_txt = F.col(names[10])
-    status = (F.when(count_txt.isNotNull() & ~count_is_valid(count_txt), F.lit("bad_count"))
+    status = (F.when(count_txt.isNotNull() & parse_count(count_txt).isNull(), F.lit("bad_count"))
               .when(_all_null(names), F.lit("empty"))
               .otherwise(F.lit("kept")))
     return split.select(
@@ -223,6 +222,14 @@ def parse_records(data: DataFrame, fields: int = schemas.CSV_FIELDS, extra: list
         status.alias("status"))
 
 
+def typed_records(records: DataFrame, header: str = schemas.CSV_HEADER) -> DataFrame:
+    """All records of each file as from `parse_records`, read once; the status of a file's first record is 'header' or 'bad_header'."""
+    first = stored(records.groupBy("source_file").agg(F.min("line_no").alias("header_line")))
+    parsed = parse_records(records.join(first, "source_file"), extra=["header_line"])
+    head = F.when(F.col("record") == header, "header").otherwise("bad_header")
+    return parsed.withColumn("status", F.when(F.col("line_no") == F.col("header_line"), head).otherwise(F.col("status"))).drop("header_line")
+
+
 def quality_profile(parsed: DataFrame, files: DataFrame) -> DataFrame:
     """Per loaded file: kept, empty and duplicate records, invalid dates, missing path and count.
 

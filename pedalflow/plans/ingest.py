@@ -30,7 +30,7 @@ from pedalflow.operators import lake as lake_ops
 from pedalflow.operators import quality, repair, staging
 from pedalflow.sources.listing import discover
 from pedalflow.sources.sinks import register_path, write_csv_lookup, write_partitioned, write_table
-from pedalflow.sources.storage import cut_lineage, read_or_none, stored
+from pedalflow.sources.storage import read_or_none, stored
 
 LANDED_SCHEMA = ("line_no bigint, wave string, site_id string, date date, weather string, time_s int, "
                  "day string, round string, direction string, path string, mode string, count bigint, "
@@ -56,19 +56,15 @@ class LoadResult:
 
 
 def stage_count_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Repair, header check and parsing of the chosen files' lines, as one table of
+    """Repair, header check and parsing of the chosen files' lines, as one stored table of
     (source_file, line_no, text, status, typed columns). status is 'kept', 'empty',
-    or the reject reason."""
+    'header', or the reject reason."""
     chosen = lines.join(files.select(F.col("key").alias("source_file")), "source_file", "left_semi")
     records, rejects = repair.repair_lines(chosen)
-    data, bad_header = repair.split_header(records)
-    parsed = repair.parse_records(data)
-    typed = parsed.select("source_file", "line_no", F.col("record").alias("text"), "status",
-                          *schemas.COUNT_COLUMNS)
+    typed = repair.typed_records(records).select("source_file", "line_no", F.col("record").alias("text"), "status", *schemas.COUNT_COLUMNS)
     nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.COUNT_SCHEMA.fields]
-    refused = rejects.unionByName(bad_header).select(
-        "source_file", "line_no", "text", F.col("reason").alias("status"), *nulls)
-    return typed.unionByName(refused)
+    refused = rejects.select("source_file", "line_no", "text", F.col("reason").alias("status"), *nulls)
+    return stored(typed.unionByName(refused))
 
 
 def load_counts(spark: SparkSession, lines: DataFrame, listing: DataFrame, programme: str,
@@ -80,14 +76,14 @@ def load_counts(spark: SparkSession, lines: DataFrame, listing: DataFrame, progr
     folder as `landed_<programme>_counts`.
     """
     files = discover(listing, programme)
-    staged = cut_lineage(stage_count_lines(lines, files))
+    staged = stage_count_lines(lines, files)
 
     kept = staged.filter(F.col("status") == "kept").select("source_file", "line_no", *schemas.COUNT_COLUMNS)
-    refused = (staged.filter(~F.col("status").isin("kept", "empty"))
+    refused = (staged.filter(~F.col("status").isin("kept", "empty", "header"))
                .select("source_file", "line_no", "text", F.col("status").alias("reason")))
     present = lines.select("source_file").distinct().join(
         files.select(F.col("key").alias("source_file")), "source_file", "left_semi")
-    profile = repair.quality_profile(staged.filter(F.col("status").isin("kept", "empty", "bad_count")), present)
+    profile = repair.quality_profile(staged, present)
 
     load = uuid.uuid4().hex
     landed_path, quarantine_path, profile_path = (

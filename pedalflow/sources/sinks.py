@@ -3,11 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Number of write tasks one partition value may be spread over, so that a file
-# holding a large share of all rows is written by several tasks.
-WRITE_SPREAD = 16
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -15,14 +10,20 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str] | None =
 
     Dynamic partition overwrite keeps every other partition, so a rerun over the
     same files replaces their objects and leaves the rest of the lake untouched.
-    Rows are clustered by the partition columns (default: source_file) plus a deterministic spread key (a
-    hash of the row), so each task writes few files, a large file is written by
-    several tasks, and a recomputed task sends the same rows to the same place.
+    Rows are rebalanced by the partition columns (default: source_file): a partition value is one object
+    unless it is large, and Spark splits a large one over several tasks by its size.
     """
-    spread = F.pmod(F.xxhash64(*df.columns), F.lit(WRITE_SPREAD))
     columns = partition_by or ["source_file"]
-    (df.repartition(*columns, spread)
-       .write.mode("overwrite")
+    _replace_partitions(df.hint("rebalance", *columns), path, columns)
+
+
+def write_part(df: DataFrame, path: str, column: str) -> None:
+    """Write rows that all have the same value of a column as that partition, replacing it; every task writes its own rows."""
+    _replace_partitions(df, path, [column])
+
+
+def _replace_partitions(df: DataFrame, path: str, columns: list[str]) -> None:
+    (df.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*columns)
        .parquet(path))
