@@ -234,22 +234,23 @@ def quality_profile(parsed: DataFrame, files: DataFrame) -> DataFrame:
     """Per loaded file: kept, empty and duplicate records, invalid dates, missing path and count.
 
     Duplicates are kept records equal in all 11 parsed fields to an earlier kept
-    record of the same file: per distinct row, its copies beyond the first. A
-    grouped count gives that without ordering rows. Files with no records still
-    get a row of zeros.
+    record of the same file: per distinct row, its copies beyond the first. One
+    grouped count of equal rows gives that and all other figures. Files with no
+    records still get a row of zeros.
     """
-    kept = parsed.filter(F.col("status") == "kept")
-    per_row = kept.groupBy("source_file", *schemas.COUNT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    dups = per_row.groupBy("source_file").agg((F.sum("n") - F.count(F.lit(1))).alias("duplicate_rows"))
-    per_file = parsed.filter(F.col("status") != "bad_count").groupBy("source_file").agg(
-        F.count_if(F.col("status") == "kept").alias("rows_kept"),
-        F.count_if(F.col("status") == "empty").alias("empty_rows"),
-        F.count_if((F.col("status") == "kept") & F.col("date").isNull()).alias("invalid_dates"),
-        F.count_if((F.col("status") == "kept") & F.col("path").isNull()).alias("missing_path"),
-        F.count_if((F.col("status") == "kept") & F.col("count").isNull()).alias("missing_count"))
+    per_row = (parsed.filter(F.col("status").isin("kept", "empty"))
+               .groupBy("source_file", "status", *schemas.COUNT_COLUMNS).agg(F.count(F.lit(1)).alias("n")))
+    kept, n = F.col("status") == "kept", F.col("n")
+    per_file = per_row.groupBy("source_file").agg(
+        F.sum(F.when(kept, n)).alias("rows_kept"),
+        F.sum(F.when(F.col("status") == "empty", n)).alias("empty_rows"),
+        F.sum(F.when(kept, n - 1)).alias("duplicate_rows"),
+        F.sum(F.when(kept & F.col("date").isNull(), n)).alias("invalid_dates"),
+        F.sum(F.when(kept & F.col("path").isNull(), n)).alias("missing_path"),
+        F.sum(F.when(kept & F.col("count").isNull(), n)).alias("missing_count"))
     cols = ["rows_kept", "empty_rows", "duplicate_rows", "invalid_dates", "missing_path", "missing_count"]
     return (files.select("source_file").distinct()
-            .join(per_file, "source_file", "left").join(dups, "source_file", "left")
+            .join(per_file, "source_file", "left")
             .select("source_file", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols]))
 
 
