@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from pedalflow import schemas
 from pedalflow.operators import repair
 from pedalflow.sources.listing import cycleway_keys, strategic_keys
-from pedalflow.sources.sinks import write_partitioned
-from pedalflow.sources.storage import cut_lineage, read_or_none, stored
+from pedalflow.sources.sinks import write_part, write_partitioned
+from pedalflow.sources.storage import read_or_none, stored
 
 # Parts that files are filed in by their names; a batch reads only the parts of its own files.
 BUCKETS = 64
@@ -113,10 +113,10 @@ def write_batch(root: str):
                   "version": (F.coalesce("version", F.lit(0)) + over.cast("int")).cast("int")}
         files = stored(files.select("source_file", "bucket", "line_count", *[value.alias(name) for name, value in start.items()]))
 
-        lines = cut_lineage(_unsettled_lines(spark, root, files, batch_id))
+        lines = stored(_unsettled_lines(spark, root, files, batch_id))
         now = stored(files.withColumnRenamed("read_to", "read_before").join(_read_to(lines, files), "source_file"))
         body = lines.join(now.select("source_file", "read_to"), "source_file").where("line_no <= read_to").select("source_file", "line_no", "line")
-        found = cut_lineage(_outcomes(body, files))
+        found = stored(_outcomes(body, files))
 
         marks = found.groupBy("source_file").agg(F.max(F.when(F.col("status") == OPEN, F.col("line_no"))).alias("open_line"),
                                                  F.min(F.when(F.col("status").isin(HEADER, "bad_header"), F.col("line_no"))).alias("new_header"))
@@ -130,13 +130,13 @@ def write_batch(root: str):
         rows = (found.join(now.select("source_file", "version", "read_before", "finished"), "source_file")
                 .where(new & (F.col("status") != HEADER) & (F.col("finished") | (F.col("status") != OPEN)))
                 .select("source_file", "version", "line_no", "text", status.alias("status"), *schemas.COUNT_COLUMNS, this))
-        write_partitioned(rows, f"{root}/staged", ["batch_id"])
+        write_part(rows, f"{root}/staged", "batch_id")
         left = (lines.drop("line").join(now.select("source_file", "settled"), "source_file").where("line_no > settled").groupBy("source_file")
                 .agg(F.min("batch_id").alias("first_left"), F.count("*").alias("waiting")))
         known = now.drop("oldest").join(left, "source_file", "left").select(
             "source_file", "bucket", "line_count", "read_to", "settled", "header_line", F.coalesce("first_left", F.lit(batch_id + 1)).alias("oldest"),
             F.coalesce("waiting", F.lit(0)).alias("waiting"), "version", this)
-        write_partitioned(known, f"{root}/files", ["batch_id"])
+        write_part(known, f"{root}/files", "batch_id")
 
     return write
 
