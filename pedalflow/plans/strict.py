@@ -16,7 +16,7 @@ from pedalflow import schemas
 from pedalflow.operators import repair
 from pedalflow.plans.ingest import LANDED_SCHEMA
 from pedalflow.sources.sinks import write_partitioned
-from pedalflow.sources.storage import cut_lineage, stored
+from pedalflow.sources.storage import stored
 
 
 def received_files(lines: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -42,16 +42,13 @@ def load_whole_files(lines: DataFrame, receipts: DataFrame, root: str) -> DataFr
     spark = lines.sparkSession
     files = stored(received_files(lines, receipts))
     records, rejects = repair.repair_lines(complete_lines(lines, files))
-    records = cut_lineage(records)
-    data, bad_header = repair.split_header(records)
-    parsed = repair.parse_records(data)
+    parsed = stored(repair.typed_records(records).drop("record"))
 
-    faults = bad_header.select("source_file", "line_no").union(parsed.where("status = 'bad_count'").select("source_file", "line_no"))
-    faults = faults.groupBy("source_file").agg(F.min("line_no").alias("error_line_no"))
-    headed = records.select("source_file").distinct().withColumn("headed", F.lit(True))
+    fault = F.col("status").isin("bad_header", "bad_count")
+    headed = parsed.groupBy("source_file").agg(F.min(F.when(fault, F.col("line_no"))).alias("error_line_no"), F.lit(True).alias("headed"))
     status = (F.when(~F.col("complete"), "waiting").when(F.col("headed").isNull() | F.col("error_line_no").isNotNull(), "refused")
               .otherwise("loaded"))
-    verdicts = stored(files.join(faults, "source_file", "left").join(headed, "source_file", "left")
+    verdicts = stored(files.join(headed, "source_file", "left")
                       .select("source_file", status.alias("status"), "error_line_no"))
 
     loaded = verdicts.where("status = 'loaded'").select("source_file")
