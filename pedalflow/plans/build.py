@@ -3,7 +3,9 @@
 `build_models` materialises the graph the way a warehouse build does: the three
 dimensions and the two wide facts are stored as tables, the cleaned lengths as
 a CSV lookup, and every other model is defined as a named view over them. Each
-model is built after the models it reads. `refresh_all` is the daily entry
+model is built after the models it reads. Views that sum up all count rows read
+these sums from storage, so that the models behind them do not go through the
+count rows again. `refresh_all` is the daily entry
 point: discovery, loads, merge, model build and data tests, in that order.
 """
 
@@ -15,7 +17,7 @@ from pedalflow.operators import flows, network, staging
 from pedalflow.plans import ingest
 from pedalflow.plans.models import AS_OF_YEAR, Models
 from pedalflow.sources.listing import discover
-from pedalflow.sources.storage import dataset_root
+from pedalflow.sources.storage import dataset_root, stored
 from pedalflow.sources.tables import read_table
 
 TABLE_MODELS = ("dim_functional_areas", "dim_road_types", "dim_locations", "enriched_strategic", "enriched_cycleway")
@@ -52,12 +54,12 @@ def build_model_graph(spark: SparkSession, models: Models, root: str,
     f_cyc = add("fact_cycleway", "view", staging.to_fact(s_cyc))
     add("enriched_strategic", "table", staging.enrich(f_strat, dims))
     add("enriched_cycleway", "table", staging.enrich(f_cyc, dims))
-    w_strat = add("weekday_flow_strategic", "view", flows.weekday_flow(f_strat, dims))
-    w_cyc = add("weekday_flow_cycleway", "view", flows.weekday_flow(f_cyc, dims))
+    w_strat = add("weekday_flow_strategic", "view", stored(flows.weekday_flow(f_strat, dims)))
+    w_cyc = add("weekday_flow_cycleway", "view", stored(flows.weekday_flow(f_cyc, dims)))
     dominant = add("dominant_season_flows", "view", flows.dominant_season_flows(w_cyc.unionByName(w_strat)))
     add("flow_change", "view", flows.flow_change(dominant, as_of_year))
     lengths = add("clean_group_lengths", "seed", network.clean_group_lengths(models.table("network_lengths")))
-    volume = add("cycle_km_volume", "view", network.cycle_km_volume(f_strat, dims, lengths))
+    volume = add("cycle_km_volume", "view", stored(network.cycle_km_volume(f_strat, dims, lengths)))
     add("cycle_km_intensity", "view", network.cycle_km_intensity(volume))
     return built
 

@@ -6,7 +6,8 @@ import os
 
 from conftest import table_dir
 from pedalflow.plans import jobs
-from pedalflow.plans.build import TABLE_MODELS
+from pedalflow.plans.build import TABLE_MODELS, build_model_graph
+from pedalflow.plans.models import Models
 from pedalflow.sources.storage import dataset_root
 
 
@@ -40,3 +41,11 @@ def test_refresh_twice_is_stable(spark):
     assert {k.split("/")[0] for k in files_under(f"{root}/lake")} == {k.split("/")[0] for k in stored_first}
     names = dict(first)
     assert names["data_tests"] == 2 and names["merge_new_files"] >= names["ingest_cycleway_counts"]
+
+
+def test_models_behind_the_flows_do_not_read_count_rows_again(spark, scratch):
+    d = table_dir("sf0.001")
+    built = {name: df for name, _, df in build_model_graph(spark, Models(spark, d), f"{scratch}/model_graph")}
+    assert any("_counts.parquet" in f for f in built["fact_strategic"].inputFiles())
+    for name in ("dominant_season_flows", "flow_change", "cycle_km_intensity"):
+        assert not [f for f in built[name].inputFiles() if "_counts.parquet" in f], name
