@@ -42,6 +42,7 @@ LAKE_SCHEMA = ("programme string, published_at timestamp, wave string, site_id s
                "weather string, time_s int, day string, round string, direction string, path string, "
                "mode string, count bigint, source_file string, version string")
 VERSION_SCHEMA = "source_file string, version string"
+ACCEPTED = ("kept", "empty", "header")  # states of records that are not refused
 
 
 @dataclass
@@ -58,10 +59,11 @@ class LoadResult:
 def stage_count_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Repair, header check and parsing of the chosen files' lines, as one stored table of
     (source_file, line_no, text, status, typed columns). status is 'kept', 'empty',
-    'header', or the reject reason."""
+    'header', or the reject reason; only refused lines and records have their text."""
     chosen = lines.join(files.select(F.col("key").alias("source_file")), "source_file", "left_semi")
     records, rejects = repair.repair_lines(chosen)
-    typed = repair.typed_records(records).select("source_file", "line_no", F.col("record").alias("text"), "status", *schemas.COUNT_COLUMNS)
+    text = F.when(~F.col("status").isin(*ACCEPTED), F.col("record")).alias("text")
+    typed = repair.typed_records(records).select("source_file", "line_no", text, "status", *schemas.COUNT_COLUMNS)
     nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.COUNT_SCHEMA.fields]
     refused = rejects.select("source_file", "line_no", "text", F.col("reason").alias("status"), *nulls)
     return stored(typed.unionByName(refused))
@@ -79,7 +81,7 @@ def load_counts(spark: SparkSession, lines: DataFrame, listing: DataFrame, progr
     staged = stage_count_lines(lines, files)
 
     kept = staged.filter(F.col("status") == "kept").select("source_file", "line_no", *schemas.COUNT_COLUMNS)
-    refused = (staged.filter(~F.col("status").isin("kept", "empty", "header"))
+    refused = (staged.filter(~F.col("status").isin(*ACCEPTED))
                .select("source_file", "line_no", "text", F.col("status").alias("reason")))
     present = lines.select("source_file").distinct().join(
         files.select(F.col("key").alias("source_file")), "source_file", "left_semi")
@@ -116,9 +118,9 @@ def store_lake(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
     are returned. Running it again with the same rows writes nothing.
     """
     path, known = f"{root}/lake", f"{root}/lake_versions"
-    content = F.sum(F.xxhash64(*lake_ops.LAKE_COLUMNS).cast("decimal(38,0)"))
+    contents = lake_ops.contents("programme", *schemas.COUNT_COLUMNS)
     versions = stored(rows.groupBy("source_file", "published_at").agg(
-        F.concat_ws("_", F.unix_micros("published_at"), F.count("*"), content).alias("version")))
+        F.concat_ws("_", F.unix_micros("published_at"), contents).alias("version")))
     held = read_or_none(spark, known, VERSION_SCHEMA)
     new = versions if held is None else versions.join(held, ["source_file", "version"], "left_anti")
     new = stored(new)

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from pedalflow.operators import lake
 from pedalflow.sources.sinks import write_part, write_partitioned
 
 
@@ -26,3 +27,14 @@ def test_a_batch_is_written_by_all_its_tasks(spark, scratch):
         write_part(rows, f"{scratch}/batches", "batch_id")
     assert len(objects(f"{scratch}/batches/batch_id=7")) == 40
     assert spark.read.parquet(f"{scratch}/batches").count() == 2000
+
+
+def test_contents_name_rows_in_any_order(spark):
+    rows = spark.range(0, 500).select("id", F.when(F.col("id") % 3 > 0, F.col("id").cast("string")).alias("text"))
+
+    def named(df):
+        return df.agg(lake.contents("id", "text")).first()[0]
+
+    others = [rows.where("id > 0"), rows.union(rows.limit(1)), rows.withColumn("text", F.lit("a")), rows.where("id < 0")]
+    assert named(rows.orderBy(F.desc("id"))) == named(rows)
+    assert len({named(rows), *map(named, others)}) == 5
