@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalflow import schemas
-from pedalflow.sources.storage import stored
+from pedalflow.sources.storage import spread, stored
 from pedalflow.functions import (
     comma_count,
     null_token,
@@ -110,6 +110,7 @@ def _buffers(body: DataFrame, full_commas: int) -> DataFrame:
     is_full = F.col("commas") == full_commas
     body = (body.select("source_file", "line_no", "commas", is_full.alias("is_full"),
                         F.shiftright("line_no", BLOCK_BITS).alias("block")))
+    body = spread(body, "source_file", "block")
     in_block = Window.partitionBy("source_file", "block").orderBy("line_no")
     before = F.sum(F.col("is_full").cast("long")).over(in_block.rowsBetween(Window.unboundedPreceding, -1))
     local = body.withColumns({"local_before": F.coalesce(before, F.lit(0)), "local_prev": F.lag("is_full").over(in_block)})
@@ -238,8 +239,10 @@ def quality_profile(parsed: DataFrame, files: DataFrame) -> DataFrame:
     grouped count of equal rows gives that and all other figures. Files with no
     records still get a row of zeros.
     """
-    per_row = (parsed.filter(F.col("status").isin("kept", "empty"))
-               .groupBy("source_file", "status", *schemas.COUNT_COLUMNS).agg(F.count(F.lit(1)).alias("n")))
+    row = ["source_file", "status", *schemas.COUNT_COLUMNS]
+    # Most rows occur once, so counting them before they are dealt out would only fill memory.
+    per_row = (spread(parsed.filter(F.col("status").isin("kept", "empty")).select(*row), *row)
+               .groupBy(*row).agg(F.count(F.lit(1)).alias("n")))
     kept, n = F.col("status") == "kept", F.col("n")
     per_file = per_row.groupBy("source_file").agg(
         F.sum(F.when(kept, n)).alias("rows_kept"),

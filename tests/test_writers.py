@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pedalflow.operators import lake
 from pedalflow.sources.sinks import write_part, write_partitioned
+from pedalflow.sources.storage import spread
 
 
 def objects(folder):
@@ -29,6 +30,12 @@ def test_a_batch_is_written_by_all_its_tasks(spark, scratch):
     assert spark.read.parquet(f"{scratch}/batches").count() == 2000
 
 
+def test_small_rows_are_not_gathered_in_few_tasks(spark):
+    rows = spark.range(0, 20_000).withColumn("same", F.lit("x" * 50))
+    tasks = spread(rows, "id").groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) == int(spark.conf.get("spark.sql.shuffle.partitions")) and sum(r["count"] for r in tasks) == 20_000
+
+
 def test_contents_name_rows_in_any_order(spark):
     rows = spark.range(0, 500).select("id", F.when(F.col("id") % 3 > 0, F.col("id").cast("string")).alias("text"))
 
