@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pedalflow.operators import lake
 from pedalflow.sources.storage import read_or_none, shared_root
 
 STRATEGIC, CYCLEWAYS, LOCATIONS = "active_counts_external_table", "cycleways_external_table", "monitoring_locations_external_table"
@@ -47,8 +48,7 @@ def publish_table(rows: DataFrame, name: str) -> DataFrame:
     """Store the rows and publish them under a name; the same rows again are not stored again. Returns the named table."""
     spark = rows.sparkSession
     columns = rows.schema.toDDL()
-    held = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
-    contents = f"{held[0]} {held[1]}"
+    contents = rows.agg(lake.contents(*rows.columns)).first()[0]
     last = published_tables(spark).where(F.col("table_name") == name).first()
     if last is not None and (last.contents, last.columns) == (contents, columns):
         folder = last.folder
