@@ -12,6 +12,7 @@ those of the SentencePiece library for the same model file.
 from __future__ import annotations
 
 import os
+import sys
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -22,12 +23,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalflow.llm.ragged import column_words, offsets_of, take_rows, text_slices
+from pedalflow.llm.ragged import coded_words, offsets_of, row_blocks, take_rows, text_slices
 
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-#: Ids that are decoded together.
-DECODED = 1 << 17
+#: Words or ids that are held as Python strings or put into texts at a time.
+TOGETHER = 1 << 17
 
 
 @dataclass
@@ -56,18 +57,19 @@ class PieceModel:
         """Whether the two pieces stay as they are when their joined text is encoded."""
         if len(self.stable) > 300_000:  # a cache only
             self.stable.clear()
-        fits = self.stable[left, right] = self.merge(left + right) == ([left, right] if left else [right])
+        fits = self.stable[sys.intern(left), sys.intern(right)] = self.merge(left + right) == ([left, right] if left else [right])
         return fits
 
-    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of the words in sorted order as a ragged table (values, offsets), and each word's row in it."""
+    def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of the words, each with a mark before it, in sorted order as a ragged table (values, offsets), and each word's row in it."""
         pieces, stable, longest = self.pieces, self.stable, self.longest
-        order = sorted(range(len(words)), key=words.__getitem__)
+        order = pc.sort_indices(words)
+        ordered = (MARK + w for first in range(0, len(words), TOGETHER) for w in words.take(order.slice(first, TOGETHER)).to_pylist())
         values, offsets = array("i"), np.zeros(len(words) + 1, np.int64)
         # Per prefix length of the word at hand: its last piece, that piece's start and its id (None: not a piece).
         before, last, begin, code = "", [""], [0], [None]
-        for k, row in enumerate(order, 1):
-            word, shared = words[row], 0
+        for k, word in enumerate(ordered, 1):
+            shared = 0
             for x, y in zip(before, word):
                 if x != y:
                     break
@@ -95,34 +97,37 @@ class PieceModel:
             values.extend(ids)
             offsets[k] = len(values)
         rank = np.empty(len(words), np.int64)
-        rank[order] = np.arange(len(words))
+        rank[order.to_numpy()] = np.arange(len(words))
         return np.array(values, np.int32), offsets, rank
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of each text as a ragged table. An empty text has none."""
-        filled = pc.not_equal(texts, "").to_numpy(zero_copy_only=False)
+    def encode(self, texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+        """Consecutive runs of the texts, each with its ids as a ragged table. An empty text has none.
+
+        Equal words of all the texts are encoded once; the ids of all the texts are never held together.
+        """
+        filled = pc.not_equal(texts, "")
         # A word is cut before a single space; further and leading spaces belong to the word that follows.
-        marked = pc.replace_substring_regex(texts.filter(pa.array(filled)), "^ ", MARK)
+        marked = pc.replace_substring_regex(texts.filter(filled), "^ ", MARK)
         marked = pc.replace_substring(pc.replace_substring(marked, "  ", " " + MARK), MARK + " ", MARK + MARK)
-        words, index, rows = column_words(pc.split_pattern(marked, " "))
-        values, offsets, rank = self.encode_words([MARK + w for w in words])
-        ids, lengths = take_rows(values, offsets, rank[index])
+        words, index, rows = coded_words(pc.split_pattern(marked, " "))
+        del marked
+        values, offsets, rank = self.encode_words(words)
         per_text = np.zeros(len(texts), np.int64)
-        per_text[filled] = np.diff(offsets_of(lengths)[rows])
-        return ids, offsets_of(per_text)
+        per_text[filled.to_numpy(zero_copy_only=False)] = np.diff(rows)
+        starts = offsets_of(per_text)
+        for first, last in row_blocks(starts, TOGETHER):
+            ids, lengths = take_rows(values, offsets, rank[index[starts[first]:starts[last]]])
+            yield texts.slice(first, last - first), ids, offsets_of(lengths)[starts[first:last + 1] - starts[first]]
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
         """Texts of a ragged table of ids: pieces joined, marks read as spaces, without the leading mark."""
         starts = offsets_of(np.fromiter(map(len, self.spelled), np.int64, len(self.spelled)))
         spelled = np.frombuffer(b"".join(self.spelled), np.uint8)
-        texts, first = [], 0
-        while first < len(offsets) - 1:
-            # Texts with about DECODED ids at a time, as every letter takes some dozens of bytes on its way.
-            last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + DECODED, "right")) - 1)
+        texts = []
+        for first, last in row_blocks(offsets, TOGETHER):  # every letter takes some dozens of bytes on its way
             letters, sizes = take_rows(spelled, starts, ids[offsets[first]:offsets[last]])
             data, cuts = letters.tobytes(), offsets_of(sizes)[offsets[first:last + 1] - offsets[first]].tolist()
             texts += [data[a + 1:b].decode("utf-8", "replace") for a, b in zip(cuts, cuts[1:])]
-            first = last
         return texts
 
 
@@ -152,8 +157,8 @@ def encoded(text: Column, model: PieceModel) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for texts in text_slices(batch):
-                ids, offsets = model.encode(texts)
-                yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))
+                for _, ids, offsets in model.encode(texts):
+                    yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))
 
     return encode(text)
 
@@ -182,10 +187,10 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
     @F.arrow_udf("struct<ids: array<int>, restored: boolean>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for texts in text_slices(batch):  # each slice is sent on at once
-                ids, offsets = model.encode(texts)
-                same = pc.equal(pa.array(model.decode(ids, offsets), pa.string()), pc.replace_substring(texts, MARK, " "))
-                yield pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids)), same], names=["ids", "restored"])
+            for texts in text_slices(batch):
+                for run, ids, offsets in model.encode(texts):  # each run is sent on at once
+                    same = pc.equal(pa.array(model.decode(ids, offsets), pa.string()), pc.replace_substring(run, MARK, " "))
+                    yield pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids)), same], names=["ids", "restored"])
 
     found = docs.select("doc_id", encode("text").alias("found"))
     return found.select("doc_id", "found.ids", F.size("found.ids").alias("n_ids"), "found.restored")

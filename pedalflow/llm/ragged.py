@@ -20,17 +20,32 @@ def text_slices(texts: pa.Array, max_bytes: int = 8 << 20) -> Iterator[pa.Array]
         yield texts.slice(start, stop - start)
 
 
-def column_words(lists: pa.ListArray) -> tuple[list[str], np.ndarray, np.ndarray]:
+def coded_words(lists: pa.ListArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Distinct words of a column of word lists, each word's index into them, and the rows' offsets."""
     coded = lists.flatten().dictionary_encode()
     offsets = lists.offsets.to_numpy()
-    return coded.dictionary.to_pylist(), coded.indices.to_numpy(), (offsets - offsets[0]).astype(np.int64)
+    return coded.dictionary, coded.indices.to_numpy(), (offsets - offsets[0]).astype(np.int64)
+
+
+def column_words(lists: pa.ListArray) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """`coded_words` with the distinct words as a list."""
+    words, index, rows = coded_words(lists)
+    return words.to_pylist(), index, rows
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def row_blocks(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """Consecutive ranges (first, last) of a ragged table's rows, with up to `size` values each (one row at least)."""
+    first = 0
+    while first < len(offsets) - 1:
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
+        yield first, last
+        first = last
+
+
 def take_rows(values: np.ndarray, offsets: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rows of a ragged table (values cut at offsets), joined in the order asked for, and their lengths."""
     lengths = offsets[rows + 1] - offsets[rows]
