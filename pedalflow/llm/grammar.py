@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pedalflow.llm.ragged import column_words, offsets_of, take_rows, text_slices
+from pedalflow.llm.ragged import coded_words, offsets_of, take_rows, text_slices
 from pedalflow.sources.storage import shared_root
 
 VOCABULARY_FILE = "word_bpe_49k.json"
@@ -39,63 +40,79 @@ SHARD_SCHEMA = ("part int, number int, first_doc bigint, last_doc bigint, n_ids
                 "doc_sizes array<int>, doc_cuts array<int>, first_rule int, rules binary, rule_sizes binary, symbols binary")
 
 
-#: Words that a worker keeps with their ids from one slice of texts to the next; the first ones, as frequent words come early.
-KNOWN_WORDS = 200_000
+#: Signs that end a word. They are one token, apart from the letter or digit before them, unless it is a letter that
+#: normalising turns into one with a mark after it, as marks belong with the signs. `|` and `>` can end a special token.
+LAST_SIGNS = r"(\p{N}|[^\P{L}\x{130}\x{900}-\x{FFF}\x{FB1D}-\x{FB4F}])([!-&(-/:-=?@\[-`{}~]+)(\s|$)"
+#: Bytes of words that a worker keeps with their ids from one slice of texts to the next; the first ones, as frequent words come early.
+KNOWN_BYTES = 6 << 20
+
+
+class WordIds:
+    """Ids of words, white space apart, as a ragged table (`values`, `offsets`) whose row 0 stands for the end of a text."""
+
+    def __init__(self, vocabulary: str) -> None:
+        from tokenizers import Tokenizer
+
+        self.source = Tokenizer.from_str(vocabulary)
+        self.size = self.source.get_vocab_size()
+        self.ends = np.zeros(self.size, bool)
+        self.ends[[i for token, i in self.source.get_vocab().items() if token.endswith("</w>")]] = True
+        self.words, self.values, self.offsets = pa.array([None], pa.string()), np.array([END_ID], np.uint16), np.array([0, 1])
+
+    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row of each distinct word in a table, and the table's values and offsets. Only words that are not known yet are encoded."""
+        rows = pc.index_in(words, value_set=self.words)
+        new = words.filter(rows.is_null())
+        values, sizes = self._encode(new)
+        values, offsets = np.concatenate([self.values, values]), np.concatenate([self.offsets, self.offsets[-1] + np.cumsum(sizes)])
+        rows = pc.fill_null(rows, -1).to_numpy()
+        rows = np.where(rows < 0, len(self.words) - 1 + np.cumsum(rows < 0), rows)
+        if self.words.nbytes + new.nbytes <= KNOWN_BYTES:
+            self.words, self.values, self.offsets = pa.concat_arrays([self.words, new]), values, offsets
+        return rows, values, offsets
+
+    def _encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, joined, and how many each word has."""
+        parts = np.empty(len(words), object)
+        latin = pc.match_substring_regex(words, "^[A-Za-z]+$").to_numpy(zero_copy_only=False)
+        # Normalising and splitting only lower-case such a word, so it goes to the merges at once.
+        tokenize = self.source.model.tokenize
+        parts[latin] = [array("H", [t.id for t in tokenize(w)]).tobytes() for w in pc.ascii_lower(words.filter(latin)).to_pylist()]
+        # Words of letters only give one word end each, so many are encoded as one text and cut there.
+        letters = pc.match_substring_regex(words, r"^\p{L}+$").to_numpy(zero_copy_only=False)
+        alone = np.flatnonzero(~letters).tolist()
+        rows = np.flatnonzero(letters & ~latin)
+        for few in np.split(rows, range(5_000, len(rows), 5_000)):
+            ids = np.array(self.source.encode_batch_fast([" ".join(words.take(few).to_pylist())], add_special_tokens=False)[0].ids, np.uint16)
+            cuts = (2 * np.flatnonzero(self.ends[ids]) + 2).tolist()
+            if len(cuts) != len(few):  # a letter that is not one once it is lower-cased
+                alone += few.tolist()
+                continue
+            data = ids.tobytes()
+            parts[few] = [data[start:stop] for start, stop in zip([0, *cuts], cuts)]
+        for start in range(0, len(alone), 5_000):
+            few = alone[start:start + 5_000]
+            found = self.source.encode_batch_fast(words.take(few).to_pylist(), add_special_tokens=False)
+            parts[few] = [array("H", f.ids).tobytes() for f in found]
+        parts = parts.tolist()
+        return np.frombuffer(b"".join(parts), np.uint16), np.fromiter(map(len, parts), np.int64, len(parts)) // 2
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(vocabulary: str):
-    from tokenizers import Tokenizer
-
-    source = Tokenizer.from_str(vocabulary)
-    ends = np.zeros(source.get_vocab_size(), bool)
-    ends[[i for token, i in source.get_vocab().items() if token.endswith("</w>")]] = True
-    return source, ends, {}
-
-
-def _encode_words(words: list[str], plain: np.ndarray, vocabulary: str) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of each word, white space apart, as a ragged table.
-
-    Words of letters only (`plain`) give one word end each, so many are encoded as one text and cut there.
-    """
-    source, ends, known = _tokenizer(vocabulary)
-    parts = [known.get(w) for w in words]
-    new = np.fromiter((p is None for p in parts), bool, len(parts))
-    alone = np.flatnonzero(new & ~plain).tolist()
-    rows = np.flatnonzero(new & plain)
-    for few in np.split(rows, range(5_000, len(rows), 5_000)):
-        ids = np.array(source.encode_batch_fast([" ".join([words[i] for i in few])], add_special_tokens=False)[0].ids, np.uint16)
-        cuts = (2 * np.flatnonzero(ends[ids]) + 2).tolist()
-        if len(cuts) != len(few):  # a letter that is not one once it is lower-cased
-            alone += few.tolist()
-            continue
-        data, start = ids.tobytes(), 0
-        for i, stop in zip(few.tolist(), cuts):
-            parts[i] = data[start:stop]
-            start = stop
-    for start in range(0, len(alone), 5_000):
-        few = alone[start:start + 5_000]
-        for i, found in zip(few, source.encode_batch_fast([words[i] for i in few], add_special_tokens=False)):
-            parts[i] = np.array(found.ids, np.uint16).tobytes()
-    if len(known) < KNOWN_WORDS:
-        known.update((words[i], parts[i]) for i in np.flatnonzero(new).tolist())
-    return np.frombuffer(b"".join(parts), np.uint16), offsets_of(np.fromiter(map(len, parts), np.int64, len(parts)) // 2)
+def _word_ids(vocabulary: str) -> WordIds:
+    return WordIds(vocabulary)
 
 
 def encode_texts(texts: pa.Array, vocabulary: str) -> tuple[np.ndarray, np.ndarray]:
     """Ids of each text and the end id, as a ragged table.
 
     The vocabulary drops white space and never joins words across it, so each distinct word is encoded once.
-    A full stop or comma that ends a word is a token of its own and is set apart first.
+    Signs that end a word are set apart first, so that a word is the same one with and without them.
     """
-    apart = pc.replace_substring_regex(texts, r"([\p{L}\p{N}])([.,])(\s|$)", r"\1 \2\3")
-    words, index, rows = column_words(pc.ascii_split_whitespace(apart))
-    plain = pc.match_substring_regex(pa.array(words, pa.string()), r"^\p{L}+$").to_numpy(zero_copy_only=False)
-    values, offsets = _encode_words([*words, ""], np.append(plain, False), vocabulary)
-    values, offsets = np.append(values, np.uint16(END_ID)), offsets.copy()
-    offsets[-1] += 1  # the last, empty word stands for the end of a text
-    index = np.insert(index.astype(np.int64), rows[1:], len(words))
-    ids, lengths = take_rows(values, offsets, index)
+    apart = pc.replace_substring_regex(texts, LAST_SIGNS, r"\1 \2\3")
+    words, index, rows = coded_words(pc.ascii_split_whitespace(apart))
+    known, values, offsets = _word_ids(vocabulary).look_up(words.cast(pa.string()))
+    ids, lengths = take_rows(values, offsets, np.insert(known[index], rows[1:], 0))
     return ids, offsets_of(lengths)[rows + np.arange(len(rows))]
 
 
@@ -104,9 +121,10 @@ def compress(ids: np.ndarray, offsets: np.ndarray, first_rule: int) -> tuple[np.
     symbols, rules = ids.astype(np.uint16), np.empty((0, 2), np.uint16)
     filled = np.diff(offsets) > 0
     ends = offsets[1:][filled] - 1  # no pair starts at the last symbol of a document
+    counts = np.bincount(symbols, minlength=SYMBOLS)
     while first_rule + len(rules) < SYMBOLS:
         # A pair occurs no more often than its rarer symbol, so the most frequent pairs are made of frequent symbols.
-        common = np.argsort(-np.bincount(symbols, minlength=SYMBOLS), kind="stable")[:COMMON - 1]
+        common = np.argsort(-counts, kind="stable")[:COMMON - 1]
         rank = np.full(SYMBOLS, COMMON - 1)
         rank[common] = np.arange(COMMON - 1)
         ranks = rank[symbols]
@@ -120,17 +138,22 @@ def compress(ids: np.ndarray, offsets: np.ndarray, first_rule: int) -> tuple[np.
         chosen = often[np.argsort(-uses.ravel()[often], kind="stable")[:room]]
         if not len(chosen):
             break
-        rule_of = np.full(COMMON * COMMON, -1, np.int32)
+        rule_of = np.full(COMMON * COMMON, -1, np.int16)
         rule_of[chosen] = np.arange(len(chosen))
         rule = rule_of[pairs]
         at = np.flatnonzero(rule >= 0)
         # Pairs that overlap form a run; every second one is taken, from the left.
         first = np.flatnonzero(np.append(True, np.diff(at) > 1))
         at = at[(np.arange(len(at)) - np.repeat(first, np.diff(np.append(first, len(at))))) % 2 == 0]
-        symbols[at] = first_rule + len(rules) + rule[at]
+        taken, number = rule[at].astype(np.int64), first_rule + len(rules)
+        symbols[at] = number + taken
         symbols = np.delete(symbols, at + 1)
         ends -= np.searchsorted(at + 1, ends, side="right")
-        rules = np.concatenate([rules, np.stack([common[chosen // COMMON], common[chosen % COMMON]], axis=1).astype(np.uint16)])
+        left, right = common[chosen // COMMON], common[chosen % COMMON]
+        counts[number:number + len(chosen)] = taken = np.bincount(taken, minlength=len(chosen))
+        np.subtract.at(counts, left, taken)
+        np.subtract.at(counts, right, taken)
+        rules = np.concatenate([rules, np.stack([left, right], axis=1).astype(np.uint16)])
     sizes = np.zeros(len(filled), np.int64)
     sizes[filled] = np.diff(np.append(-1, ends))
     return symbols, offsets_of(sizes), rules
@@ -167,7 +190,7 @@ def write_token_files(docs: DataFrame, vocabulary: str) -> str:
 
     NULL texts count as empty and hold the end id alone; repeated doc_ids stay apart, in no fixed order.
     """
-    first_rule = len(_tokenizer(vocabulary)[1])
+    first_rule = _word_ids(vocabulary).size
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, number, held = TaskContext.get().partitionId(), 0, []
